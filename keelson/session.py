@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,4 +43,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["checkpoint_root", "run_folder", "local_path", "exists", "os"]
+
+
+def ship_code() -> None:
+    """Serialise this package's functions by value in Python tasks, so executors
+    need no installed copy of it (the code travels with each task)."""
+    import keelson
+    from pyspark import cloudpickle
+
+    try:
+        cloudpickle.register_pickle_by_value(keelson)
+    except ValueError:
+        pass
