@@ -24,31 +24,45 @@ from keelson.operators.lookup import with_country_name
 from keelson.sources.tables import json_rows
 
 
-def rollup_lists(df: DataFrame, keys: Sequence[str], order_col: str,
-                 fields: Sequence[tuple[str, Column]], empty: str | None = "") -> DataFrame:
-    """One row per distinct ``keys``; for each ``(name, value)`` in ``fields`` a
-    SEP-joined ordered distinct list of the values (``empty`` when none)."""
-    keys = list(keys)
+def long_values(df: DataFrame, keys: Sequence[str], order_col: str,
+                fields: Sequence[tuple[str, Column]]) -> DataFrame:
+    """(keys, f, v, _o): one row per non-blank stripped value of each field, plus
+    one marker row (f = -1) per input row so that groups without values survive."""
     items = [F.struct(F.lit(-1).alias("f"), F.lit(None).cast("string").alias("v"))]
     for i, (_, value) in enumerate(fields):
         items.append(F.struct(F.lit(i).alias("f"), strip(value).alias("v")))
-    long = (df.select(*keys, F.col(order_col).alias("_o"), F.inline(F.array(*items)))
+    return (df.select(*keys, F.col(order_col).alias("_o"), F.inline(F.array(*items)))
               .where((F.col("f") < 0) | (F.col("v").isNotNull() & (F.col("v") != ""))))
-    firsts = long.groupBy(*keys, "f", "v").agg(F.min("_o").alias("o"))
+
+
+def first_occurrences(long: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Smallest order value per (keys, field, value): the mergeable list state."""
+    return long.groupBy(*keys, "f", "v").agg(F.min("_o").alias("o"))
+
+
+def finish_lists(firsts: DataFrame, keys: Sequence[str], names: Sequence[str],
+                 empty: str | None = "") -> DataFrame:
+    """Lists from first-occurrence state: values ordered by first occurrence, joined by SEP."""
+    keys = list(keys)
     grouped = firsts.groupBy(*keys).agg(
         F.collect_list(F.when(F.col("f") >= 0, F.struct("f", "o", "v"))).alias("_items"))
     out = [F.col(k) for k in keys]
-    for i, (name, _) in enumerate(fields):
+    for i, name in enumerate(names):
         vals = F.transform(F.array_sort(F.filter("_items", _field_is(i))), lambda x: x["v"])
         joined = F.array_join(F.array_distinct(vals), SEP)
-        if empty is None:
-            joined = F.when(F.size(vals) > 0, joined)
-        else:
-            joined = F.when(F.size(vals) > 0, joined).otherwise(F.lit(empty))
-        out.append(joined.alias(name))
+        fallback = F.lit(None).cast("string") if empty is None else F.lit(empty)
+        out.append(F.when(F.size(vals) > 0, joined).otherwise(fallback).alias(name))
     return grouped.select(*out)
 
 
+def rollup_lists(df: DataFrame, keys: Sequence[str], order_col: str,
+                 fields: Sequence[tuple[str, Column]], empty: str | None = "") -> DataFrame:
+    """One row per distinct ``keys``; for each ``(name, value)`` in ``fields`` a
+    SEP-joined ordered distinct list of the values (``empty`` when none)."""
+    firsts = first_occurrences(long_values(df, keys, order_col, fields), keys)
+    return finish_lists(firsts, keys, [n for n, _ in fields], empty)
+
+
 def _field_is(i: int):
     return lambda x: x["f"] == i
 
@@ -58,10 +72,9 @@ def with_child_key(df: DataFrame, key_col: str = "projectID") -> DataFrame:
     return df.withColumn("id", canonical_id(F.col(key_col))).where(F.col("id").isNotNull())
 
 
-def rollup_organizations(orgs: DataFrame, countries: DataFrame) -> DataFrame:
-    """Seven organisation lists per (source, id) from JSON organisation rows."""
-    rows = with_country_name(with_child_key(json_rows(orgs)), countries)
-    return rollup_lists(rows, ["source", "id"], "rec_no", [
+def org_list_fields() -> list[tuple[str, Column]]:
+    """The seven organisation lists and the row field each one reads."""
+    return [
         ("org_names", F.col("name")),
         ("roles", F.col("role")),
         ("org_countries", F.col("country")),
@@ -69,7 +82,20 @@ def rollup_organizations(orgs: DataFrame, countries: DataFrame) -> DataFrame:
         ("organization_urls", F.col("organizationURL")),
         ("contact_forms", F.col("contactForm")),
         ("cities", F.col("city")),
-    ])
+    ]
+
+
+def partial_lists(orgs: DataFrame, countries: DataFrame, fields: Sequence[tuple[str, Column]]) -> DataFrame:
+    """First-occurrence state of organisation rows (any subset of them)."""
+    rows = with_country_name(with_child_key(orgs), countries)
+    return first_occurrences(long_values(rows, ["source", "id"], "rec_no", fields), ["source", "id"])
+
+
+def rollup_organizations(orgs: DataFrame, countries: DataFrame) -> DataFrame:
+    """Seven organisation lists per (source, id) from JSON organisation rows."""
+    fields = org_list_fields()
+    return finish_lists(partial_lists(json_rows(orgs), countries, fields), ["source", "id"],
+                        [n for n, _ in fields])
 
 
 def rollup_topics(topics: DataFrame) -> DataFrame:
