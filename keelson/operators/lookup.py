@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from keelson.functions import strip
 
-# Largest lookup table that is broadcast; larger ones are joined by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
+# Largest lookup (estimated bytes) that is broadcast; larger ones join by shuffle.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``limit`` rows (checked with
-    a bounded scan), otherwise return it unchanged for a shuffle join."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan), without running a job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when its estimated size is at most ``limit``
+    bytes, otherwise return it unchanged for a shuffle join."""
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def country_key(c) -> Column:
