@@ -26,11 +26,23 @@ from keelson.streaming.incremental import (
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table read as a stream of arriving Parquet files."""
     folder = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if _is_dir(spark, path):
+        # A table stored as a folder: new files landing in it are new micro-batches.
+        return reader.parquet(path)
+    # A table stored as one file: stream the folder, keeping only that file.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 RECORD_SCHEMA = "member_no bigint, pos int, is_object boolean, id string"

@@ -73,3 +73,20 @@ def test_streaming_monitor_equals_summary(spark, data_dir, tmp_path):
     got = monitor_load_log(stream, str(tmp_path / "job"))
     want = loads.load_summary(spark, data_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_streaming_target_upsert_equals_batch(spark, data_dir, tmp_path):
+    from keelson.streaming.jobs import streaming_target_upsert
+    landing = tmp_path / "tables"
+    for name in ("project_records", "org_records", "topic_records", "vocab_records", "legal_records",
+                 "link_records"):
+        df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+        # Children and parents arrive in several files, in any order.
+        df.orderBy(F.rand(11)).repartition(3).write.parquet(str(landing / f"{name}.parquet"))
+    for name in ("programmes", "country_names", "target_projects"):
+        spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).write.parquet(str(landing / f"{name}.parquet"))
+    got = streaming_target_upsert(spark, str(landing), str(tmp_path / "job")).select(*OUTPUT_COLUMNS)
+    want = loads.upsert_by_key(spark, data_dir, str(tmp_path / "batch")).select(*OUTPUT_COLUMNS)
+    def norm(rows):
+        return sorted(tuple(str(x) for x in r) for r in rows)
+    assert norm(got.collect()) == norm(want.collect())
