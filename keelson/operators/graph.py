@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelson.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, member: str = "member", group: str = "group") -> DataFrame:
     """(member, component) where component is the smallest member id of its component."""
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct().checkpoint(eager=True)
     labels = e.select("m").distinct().withColumn("label", F.col("m")).checkpoint(eager=True)
     while True:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelson.session import checkpoint_root
+
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
@@ -18,6 +20,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     one task.  The ordered frame is checkpointed so that a recomputed task sees
     the same partition boundaries.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     keys = [F.struct(*order).alias("_ord")]
     ranged = (df.withColumn("_ord", keys[0])

@@ -21,7 +21,7 @@ from keelson.operators.projects import (
 from keelson.operators.rollup import coordinator_names as coordinator_rollup, rollup_lists, with_child_key
 from keelson.plans.projects import cleaned_projects
 from keelson.plans.quality import describe
-from keelson.session import exists, run_folder
+from keelson.session import checkpoint_root, exists, run_folder
 from keelson.sources.tables import csv_rows, json_rows, programmes, read_table
 
 log = logging.getLogger(__name__)
@@ -67,6 +67,7 @@ def _json_records_in_load_order(spark: SparkSession, data_dir: str) -> DataFrame
 
 def insert_only_with_rejects(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Plain keyed insert of the JSON records: outcome per record; inserted rows appended."""
+    checkpoint_root(spark)
     recs = _json_records_in_load_order(spark, data_dir)
     target = _target(spark, data_dir)
     outcomes = loading.insert_outcomes(recs, target.select(F.col("id").alias("_key")), load_order(), key="_key")
@@ -247,6 +248,7 @@ def csv_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_archive_load(spark: SparkSession, data_dir: str, size: int = 25, transport=None) -> DataFrame:
     """Whole CSV job: cleaned CSV projects, upserted into the target by id (written to
     a new folder), then posted in batches with row-by-row retry."""
+    checkpoint_root(spark)
     rows = csv_projects(spark, data_dir).checkpoint(eager=True)
     root = run_folder(spark, "csv_archive_load")
     target = _target(spark, data_dir)
