@@ -26,13 +26,14 @@ def to_date_strict(c) -> Column:
     """Parse 'YYYY-MM-DD', optionally followed by a time, to a date.  The date
     and the time must exist; everything else is NULL."""
     s = strip(_col(c))
+    plain = s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     hh = F.regexp_extract(s, DATE_RE, 3)
     mi = F.regexp_extract(s, DATE_RE, 4)
     ss = F.regexp_extract(s, DATE_RE, 6)
     time_ok = ((hh == "") | ((hh.cast("int") <= 23) & (mi.cast("int") <= 59)
                              & ((ss == "") | (ss.cast("int") <= 59))))
     day = F.regexp_extract(s, DATE_RE, 1).try_cast("date")
-    return F.when(s.rlike(DATE_RE) & time_ok, day)
+    return F.when(plain, s.try_cast("date")).when(s.rlike(DATE_RE) & time_ok, day)
 
 
 def is_truthy_text(c) -> Column:

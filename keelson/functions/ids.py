@@ -22,9 +22,13 @@ def canonical_id(c) -> Column:
     digits: '105617.0' -> '105617', '007' -> '7', '-0.5' -> '0', '1e3' -> '1000'.
     NaN and infinity in any spelling give NULL.  Anything else, '' included, is
     returned unchanged.  Idempotent.
+
+    Plain integers, the common case, take a regex-free path (an exact cast);
+    only other values are matched against the number grammar.
     """
     raw = _col(c)
     s = strip(raw)
+    as_int = s.try_cast("bigint")
     # Plain decimals: take the integer digits textually, which is exact for any length.
     sign = F.regexp_extract(s, r"^([+-]?)", 1)
     digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
@@ -33,8 +37,9 @@ def canonical_id(c) -> Column:
     plain_val = plain_text.try_cast("bigint")
     # Exponent forms: scale through an exact decimal, then truncate.
     exp_val = s.try_cast("decimal(38,18)").try_cast("bigint")
-    value = (F.when(s.rlike(PLAIN_DECIMAL_RE), plain_val)
-             .when(s.rlike(DECIMAL_RE), exp_val))
     return (F.when(raw.isNull(), F.lit(None).cast("string"))
+            .when(as_int.isNotNull(), as_int.cast("string"))
             .when(s.rlike(NON_FINITE_RE), F.lit(None).cast("string"))
-            .otherwise(F.coalesce(value.cast("string"), raw)))
+            .when(s.rlike(PLAIN_DECIMAL_RE), F.coalesce(plain_val.cast("string"), raw))
+            .when(s.rlike(DECIMAL_RE), F.coalesce(exp_val.cast("string"), raw))
+            .otherwise(raw))
