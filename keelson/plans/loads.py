@@ -129,18 +129,52 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.global_positions(cleaned, load_order(), "load_position")
 
 
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows the last (interrupted) run never got acknowledged, with load positions."""
+def unacknowledged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows (with load positions) that the last run of the log never got acknowledged."""
     attempts = read_table(spark, data_dir, "load_attempts")
     last_run = attempts.agg(F.max("run_id").alias("run_id"))
     acked = (attempts.join(last_run, "run_id").where(loadlog.is_success())
                      .select("id").distinct())
-    return _positions(spark, data_dir).join(acked, "id", "left_anti").select("id", "load_position")
+    return _positions(spark, data_dir).join(acked, "id", "left_anti")
+
+
+def resume_load(pending: DataFrame, attempts: DataFrame, transport, size: int = 50) -> DataFrame:
+    """Send ``pending`` rows in load-position order and return the load log with
+    their attempts appended to the last run (new batch numbers after the run's
+    last batch, new attempt ids after the log's last one)."""
+    b = sink.batches(pending, [F.col("load_position")], size, with_items=True)
+    status = sink.post_batches(b, transport).checkpoint(eager=True)
+    last = attempts.agg(F.max("run_id").alias("run_id"), F.max("attempt_id").alias("_max_attempt"))
+    last_batch = attempts.join(last.select("run_id"), "run_id").agg(F.max("batch_no").alias("_max_batch"))
+    numbered = ordering.global_positions(status, [F.col("batch_no"), F.col("attempt_kind"), F.col("id")], "_n")
+    new = numbered.crossJoin(F.broadcast(last)).crossJoin(F.broadcast(last_batch)).select(
+        (F.col("_max_attempt") + F.col("_n")).alias("attempt_id"), "run_id",
+        (F.col("_max_batch") + 1 + F.col("batch_no")).cast("int").alias("batch_no"), "attempt_kind", "id",
+        F.col("status_code").cast("int"), F.current_timestamp().alias("attempted_at"), "payload_bytes",
+        F.col("message"))
+    return attempts.unionByName(new.select(*attempts.columns))
+
+
+def resume_interrupted_load(spark: SparkSession, data_dir: str, transport=None, size: int = 50,
+                            out_path: str | None = None) -> DataFrame:
+    """Cleaned rows the last (interrupted) run never got acknowledged, with load
+    positions; only these are sent again, and their attempts are appended to the
+    run's log (written to a new folder)."""
+    pending = unacknowledged_rows(spark, data_dir).checkpoint(eager=True)
+    attempts = read_table(spark, data_dir, "load_attempts")
+    resumed = resume_load(pending, attempts, transport or sink.DryRunTransport(), size)
+    resumed.write.mode("errorifexists").parquet(out_path or run_folder(spark, "resumed_load_log"))
+    return pending.select("id", "load_position")
 
 
-def trial_load_first_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
-    """Test-mode load: the first ``n`` cleaned rows in load order."""
+def trial_load_first_rows(spark: SparkSession, data_dir: str, n: int = 1000,
+                          out_path: str | None = None) -> DataFrame:
+    """Test-mode load: the first ``n`` cleaned rows in load order, upserted (with
+    audit timestamps) into a copy of the target written to a new folder."""
     first = ordering.first_rows(cleaned_projects(spark, data_dir), load_order(), n, "load_position")
+    first = first.checkpoint(eager=True)
+    merged = loading.with_audit(loading.upsert(_target(spark, data_dir), first.select(*OUTPUT_COLUMNS)), _ts(None))
+    write_and_read(merged.select(*TARGET_COLUMNS), out_path or run_folder(spark, "trial_load"))
     return first.select("load_position", "id", "programmesource", "title")
 
 
@@ -162,12 +196,25 @@ def write_checkpoint(spark: SparkSession, data_dir: str, path: str | None = None
     """Write the cleaned JSON-programme table as the load checkpoint; returns its path."""
     path = path or run_folder(spark, "cleaned_checkpoint")
     cleaned = cleaned_projects(spark, data_dir)
-    cleaned.select(*OUTPUT_COLUMNS, "rec_no", "priority").write.mode("errorifexists").parquet(path)
-    removed = spark.read.parquet(path).count()
-    log.info("checkpoint written at %s (%d rows)", path, removed)
+    cleaned.select(*OUTPUT_COLUMNS, "rec_no", "priority", "removed").write.mode("errorifexists").parquet(path)
+    stats = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"),
+                                         F.coalesce(F.sum("removed"), F.lit(0)).alias("removed")).first()
+    log.info("checkpoint written at %s: %d rows, %d duplicate rows removed", path, stats["rows"], stats["removed"])
+    report_programmes(spark, data_dir, spark.read.parquet(path))
     return path
 
 
+def report_programmes(spark: SparkSession, data_dir: str, cleaned: DataFrame) -> DataFrame:
+    """JSON programmes with their cleaned row counts; a programme that delivered
+    no usable project is reported as skipped (logged) and loads nothing."""
+    progs = programmes(spark, data_dir).where(F.col("archive_format") == "json")
+    counts = cleaned.groupBy(F.col("programmesource").alias("source")).agg(F.count(F.lit(1)).alias("rows"))
+    out = progs.join(counts, "source", "left").select("source", F.coalesce("rows", F.lit(0)).alias("rows"))
+    for r in out.where(F.col("rows") == 0).collect():
+        log.warning("programme %s skipped: no usable project records", r["source"])
+    return out
+
+
 def load_checkpoint(spark: SparkSession, target: DataFrame, checkpoint: str,
                     run_ts: dt.datetime | None, out_path: str, status_path: str | None = None) -> DataFrame:
     """Upsert a cleaned checkpoint into ``target`` with audit timestamps, write the

@@ -90,3 +90,22 @@ def test_streaming_target_upsert_equals_batch(spark, data_dir, tmp_path):
     def norm(rows):
         return sorted(tuple(str(x) for x in r) for r in rows)
     assert norm(got.collect()) == norm(want.collect())
+
+
+def test_resume_sends_only_unacknowledged_rows(spark, data_dir, tmp_path):
+    out = str(tmp_path / "log")
+    pending = loads.resume_interrupted_load(spark, data_dir, out_path=out)
+    old = spark.read.parquet(os.path.join(data_dir, "load_attempts.parquet"))
+    new = spark.read.parquet(out)
+    last = old.agg(F.max("run_id")).first()[0]
+    appended = new.join(old.select("attempt_id"), "attempt_id", "left_anti")
+    # Only listed ids are sent, all in the interrupted run, with fresh ids and batch numbers.
+    assert {r[0] for r in appended.select("id").distinct().collect()} == {r[0] for r in pending.select("id").collect()}
+    assert appended.where(F.col("run_id") != last).count() == 0
+    assert appended.select("attempt_id").distinct().count() == appended.count()
+    old_batches = {r[0] for r in old.where(F.col("run_id") == last).select("batch_no").distinct().collect()}
+    assert not old_batches & {r[0] for r in appended.select("batch_no").distinct().collect()}
+    # Old lines are untouched, and nothing is left unacknowledged afterwards.
+    assert old.exceptAll(new.select(*old.columns)).count() == 0
+    acked = new.where((F.col("run_id") == last) & F.col("status_code").isin(200, 201, 204)).select("id").distinct()
+    assert pending.join(acked, "id", "left_anti").count() == 0
