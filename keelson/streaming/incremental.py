@@ -13,12 +13,15 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id:012d}"
 
 
-def write_once(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+def write_once(df: DataFrame, root: str, name: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one batch's output unless that batch already committed it."""
     path = batch_path(root, name, batch_id)
     if exists(df.sparkSession, path + "/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(path)
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
 
 
 def read_all(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:

@@ -116,10 +116,11 @@ def monitor_load_log(stream: DataFrame, root: str) -> DataFrame:
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, root, "lines", batch_id)
+        # Lines land partitioned by run, so a batch re-reads only the runs it touched.
+        write_once(batch, root, "lines", batch_id, partition_by="run_id")
         lines = spark.read.parquet(f"{root}/lines").drop("batch")
-        touched = batch.select("run_id").distinct()
-        figures = loadlog.run_summary(loadlog.distinct_lines(lines.join(touched, "run_id")))
+        touched = [r[0] for r in batch.select("run_id").distinct().collect()]
+        figures = loadlog.run_summary(loadlog.distinct_lines(lines.where(F.col("run_id").isin(touched))))
         write_once(figures.withColumn("_batch", F.lit(batch_id)), root, "figures", batch_id)
 
     run_until_caught_up(stream, process, root + "/_checkpoint")
@@ -136,6 +137,15 @@ def streaming_load_monitor(spark: SparkSession, data_dir: str, root: str | None
                             root or run_folder(spark, "load_monitor"))
 
 
+# Number of key buckets the landed rows are partitioned by.
+KEY_BUCKETS = 256
+
+
+def bucket_of(key):
+    """Bucket of a project key (NULL keys go to bucket -1)."""
+    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int"), F.lit(-1))
+
+
 CHILD_NAMES = ("org_records", "topic_records", "vocab_records", "legal_records", "link_records")
 
 
@@ -160,8 +170,12 @@ def streaming_target_upsert(spark: SparkSession, data_dir: str, root: str | None
         streams.append(s.select(F.lit(n).alias("table"), F.to_json(F.struct(*s.columns)).alias("row")))
     arriving = reduce(DataFrame.unionByName, streams)
 
-    def landed(name: str) -> DataFrame:
-        raw = read_all(spark, root, f"landing/{name}", "table string, row string")
+    def key_of(name: str, row: DataFrame):
+        return record_id(row) if name == "project_records" else canonical_id(F.col("projectID"))
+
+    def landed(name: str, buckets: list[int]) -> DataFrame:
+        raw = read_all(spark, root, f"landing/{name}", "table string, row string, bucket int")
+        raw = raw.where(F.col("bucket").isin(buckets))
         return raw.select(F.from_json("row", schemas[name]).alias("r")).select("r.*")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -169,15 +183,20 @@ def streaming_target_upsert(spark: SparkSession, data_dir: str, root: str | None
         if batch_id in done:
             return
         batch = batch.cache()
+        keyed = {}
         for n in names:
-            write_once(batch.where(F.col("table") == n), root, f"landing/{n}", batch_id)
-        rows = {n: json_rows(landed(n)) for n in names}
-        parsed = batch.select("table", F.get_json_object("row", "$.id").alias("pid_a"),
-                              F.get_json_object("row", "$.projectID").alias("pid_b"))
-        touched = parsed.select(canonical_id(F.when(F.col("table") == "project_records", F.col("pid_a")))
-                                .alias("k1"), canonical_id(F.col("pid_b")).alias("k2"))
-        keys = touched.select(F.explode(F.array("k1", "k2")).alias("_key")).where(
-            F.col("_key").isNotNull()).distinct()
+            rows = batch.where(F.col("table") == n).select(
+                "table", "row", F.from_json("row", schemas[n]).alias("r")).select("table", "row", "r.*")
+            k = key_of(n, rows)
+            keyed[n] = rows.select("table", "row", k.alias("_key"), bucket_of(k).alias("bucket"))
+            # Rows land partitioned by key bucket, so a batch re-reads only the buckets it touched.
+            write_once(keyed[n].select("table", "row", "bucket"), root, f"landing/{n}", batch_id,
+                       partition_by="bucket")
+        keys = reduce(DataFrame.unionByName, [k.select("_key", "bucket") for k in keyed.values()]).where(
+            F.col("_key").isNotNull()).distinct().cache()
+        buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
+        rows = {n: json_rows(landed(n, buckets)) for n in names}
+        keys = keys.select("_key")
         parents = rows["project_records"].withColumn("_key", record_id(rows["project_records"])).join(
             keys, "_key", "left_semi").drop("_key")
         kids = [r.withColumn("_key", canonical_id(F.col("projectID"))).join(keys, "_key", "left_semi").drop("_key")
