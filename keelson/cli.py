@@ -8,6 +8,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from keelson.plans import quality
+from keelson.session import apply_scale_settings
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -16,6 +17,7 @@ def main(argv: list[str] | None = None) -> int:
         print("usage: python -m keelson.cli report <data_dir>", file=sys.stderr)
         return 2
     spark = SparkSession.builder.getOrCreate()
+    apply_scale_settings(spark, argv[1])
     row = quality.quality_report(spark, argv[1]).first()
     print(f"rows={row['rows']} score={row['overall_score']:.1f} rating={row['rating']} passed={row['passed']}")
     return 0 if row["passed"] else 1

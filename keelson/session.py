@@ -55,3 +55,40 @@ def ship_code() -> None:
         cloudpickle.register_pickle_by_value(keelson)
     except ValueError:
         pass
+
+
+def input_bytes(spark: SparkSession, data_dir: str) -> int:
+    """Total size of the files under ``data_dir`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def scale_settings(total_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings sized for an input of ``total_bytes`` on ``cores`` cores.
+
+    Shuffle partitions start at about one per 256 MiB of input (at least two per
+    core, at most 100,000) and adaptive execution coalesces small ones and
+    splits skewed ones at run time.  Scans read 256 MiB splits.  Automatic
+    broadcasts stay below 64 MiB, the same bound the jobs check for lookups.
+    """
+    mib = 1024 * 1024
+    partitions = min(max(2 * cores, total_bytes // (256 * mib)), 100_000)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * mib),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 * mib),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * mib),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Size the session for the tables under ``data_dir``; returns what was set."""
+    settings = scale_settings(input_bytes(spark, data_dir), spark.sparkContext.defaultParallelism)
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

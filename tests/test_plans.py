@@ -36,3 +36,12 @@ def test_dedup_is_an_aggregate_not_a_sort(spark, data_dir):
     text = cleaning.dedup_keep_first(spark, data_dir)._jdf.queryExecution().toString()
     assert "partial_min_by" in text or "min_by" in text
     assert "Window" not in text
+
+
+def test_scale_settings_grow_with_input():
+    from keelson.session import scale_settings
+    small = scale_settings(10 * 1024 * 1024, 8)
+    huge = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
