@@ -25,3 +25,12 @@ def programmes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The programme table: label, priority (1 = best), archive format and name."""
     return read_table(spark, data_dir, "programmes").select(
         F.col("label").alias("source"), "priority", "archive_format", "archive_name")
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,
+                    key: str = "id", partitions: int = 16, properties: dict | None = None) -> DataFrame:
+    """Read a database table in ``partitions`` parallel slices (by a hash of the
+    text key), selecting only ``columns``.  Credentials go in ``properties``."""
+    preds = [f"mod(abs(hashtext({key})), {partitions}) = {i}" for i in range(partitions)]
+    df = spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
+    return df.select(*columns) if columns else df
