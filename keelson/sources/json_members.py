@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelson.functions import canonical_id
+from keelson.functions.render import double_text
 from keelson.session import ship_code
 
 
@@ -68,12 +69,27 @@ def records_of(v: Column) -> Column:
              .otherwise(empty))
 
 
+def number_text(x: Column) -> Column:
+    """A JSON number as written by the producer of the archives: integers as
+    digits, numbers with a fraction or exponent in shortest round-trip form
+    ('587290.0', '1.5', '1000.0').  The variant keeps integer tokens within
+    64 bits as BIGINT and all others as DECIMAL or DOUBLE."""
+    t = F.schema_of_variant(x)
+    as_long = F.try_variant_get(x, "$", "bigint")
+    integral = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (
+        t.startswith("DECIMAL") & t.endswith(",0)") & as_long.isNull())
+    return F.when(integral, F.try_variant_get(x, "$", "string")).otherwise(
+        double_text(F.try_variant_get(x, "$", "double")))
+
+
 def value_text(x: Column) -> Column:
-    """Text of a JSON value: strings unquoted, other scalars as printed, objects
-    and arrays as JSON; NULL for JSON null or absence."""
+    """Text of a JSON value: strings unquoted, numbers as written, other scalars
+    as printed, objects and arrays as JSON; NULL for JSON null or absence."""
     scalar = F.try_variant_get(x, "$", "string")
-    return F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("string")).otherwise(
-        F.coalesce(scalar, F.to_json(x)))
+    is_number = F.schema_of_variant(x).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+    return (F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("string"))
+             .when(is_number, number_text(x))
+             .otherwise(F.coalesce(scalar, F.to_json(x))))
 
 
 def json_type(x: Column) -> Column:

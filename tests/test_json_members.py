@@ -85,3 +85,39 @@ def test_streaming_ingest_equals_batch(spark, data_dir, tmp_path):
     # A restart over the same input adds nothing.
     again = ingest_members(spark.readStream.schema(df.schema).parquet(str(src)), str(tmp_path / "job"))
     assert again.count() == batch.count()
+
+
+def _text(v):
+    """Python's text of a parsed JSON value (numbers as the producer wrote them)."""
+    if v is None:
+        return None
+    if isinstance(v, (dict, list)):
+        return None
+    return str(v) if not isinstance(v, bool) else ("true" if v else "false")
+
+
+def _get_ci(obj, key):
+    if key in obj:
+        return obj[key]
+    for k, v in obj.items():
+        if k.lower() == key.lower():
+            return v
+    return None
+
+
+def test_union_member_rows_match_python(spark, data_dir):
+    rows = duckdb.sql(f"select member_no, source, member, body from read_parquet('{os.path.join(data_dir, 'json_members.parquet')}')").fetchall()
+    want = set()
+    for no, source, member, body in rows:
+        if member != "project.json":
+            continue
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        for i, r in enumerate(_records(doc)):
+            if isinstance(r, dict):
+                want.add((no, i, source, _text(_get_ci(r, "title")), _text(_get_ci(r, "totalCost"))))
+    got = {(r["record_ref"], r["record_pos"], r["source"], r["title"], r["totalcost"])
+           for r in members.union_sources(spark, data_dir).where("origin = 'members'").collect()}
+    assert got == want
