@@ -53,3 +53,31 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+def bucket_versions(spark: SparkSession, root: str, name: str) -> dict[int, int]:
+    """Latest committed batch holding each bucket of a bucketed, versioned table
+    (folder metadata only: one entry per bucket)."""
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    latest: dict[int, int] = {}
+    for batch_id in committed_batches(spark, root, name):
+        path = jvm.org.apache.hadoop.fs.Path(batch_path(root, name, batch_id))
+        fs = path.getFileSystem(hconf)
+        for st in fs.listStatus(path):
+            n = st.getPath().getName()
+            if n.startswith("bucket="):
+                latest[int(n[len("bucket="):])] = batch_id
+    return latest
+
+
+def read_buckets(spark: SparkSession, root: str, name: str, versions: dict[int, int],
+                 buckets: list[int] | None = None) -> DataFrame | None:
+    """Rows of the chosen buckets at their latest versions (None when there are none)."""
+    chosen = [(b, v) for b, v in versions.items() if buckets is None or b in buckets]
+    if not chosen:
+        return None
+    paths = [f"{batch_path(root, name, v)}/bucket={b}" for b, v in chosen]
+    base = batch_path(root, name, 0).rsplit("/", 1)[0]
+    return (spark.read.option("basePath", base).parquet(*paths)
+                 .drop("batch"))

@@ -19,7 +19,7 @@ from keelson.session import run_folder
 from keelson.sources import json_members as jm
 from keelson.sources.tables import json_rows, programmes, read_table
 from keelson.streaming.incremental import (
-    committed_batches, read_all, run_until_caught_up, write_once,
+    bucket_versions, committed_batches, read_all, read_buckets, run_until_caught_up, write_once,
 )
 
 
@@ -76,27 +76,30 @@ def rollup_orgs_incrementally(stream: DataFrame, countries: DataFrame, root: str
 
     The state is one row per (source, id, list, value) with the value's smallest
     record number -- a merge of two states is a ``min`` -- so a late row with a
-    small record number moves to the front of its lists.
+    small record number moves to the front of its lists.  The state is split
+    into key buckets and versioned per micro-batch: a batch rewrites only the
+    buckets its rows touch, so its cost follows the batch, not the table.
     """
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = committed_batches(spark, root, "state")
-        if batch_id in done:
+        if batch_id in committed_batches(spark, root, "state"):
             return
-        prev = [b for b in done if b < batch_id]
-        part = partial_lists(json_rows(batch), countries, org_list_fields())
-        if prev:
-            old = spark.read.parquet(f"{root}/state/batch={prev[-1]:012d}")
-            part = old.unionByName(part).groupBy("source", "id", "f", "v").agg(F.min("o").alias("o"))
-        write_once(part, root, "state", batch_id)
+        part = partial_lists(json_rows(batch), countries, org_list_fields()).withColumn(
+            "bucket", bucket_of(F.col("id"))).cache()
+        touched = [r[0] for r in part.select("bucket").distinct().collect()]
+        versions = {b: v for b, v in bucket_versions(spark, root, "state").items() if v < batch_id}
+        old = read_buckets(spark, root, "state", versions, touched)
+        merged = part if old is None else old.unionByName(part).groupBy("source", "id", "f", "v", "bucket").agg(
+            F.min("o").alias("o"))
+        write_once(merged, root, "state", batch_id, partition_by="bucket")
+        part.unpersist()
 
     run_until_caught_up(stream, process, root + "/_checkpoint")
-    done = committed_batches(spark, root, "state")
-    state = spark.read.parquet(f"{root}/state/batch={done[-1]:012d}") if done else None
+    state = read_buckets(spark, root, "state", bucket_versions(spark, root, "state"))
     if state is None:
         return spark.createDataFrame([], "source string, id string")
-    return finish_lists(state, ["source", "id"], [n for n, _ in org_list_fields()])
+    return finish_lists(state.drop("bucket"), ["source", "id"], [n for n, _ in org_list_fields()])
 
 
 def streaming_org_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -202,12 +205,26 @@ def streaming_target_upsert(spark: SparkSession, data_dir: str, root: str | None
         kids = [r.withColumn("_key", canonical_id(F.col("projectID"))).join(keys, "_key", "left_semi").drop("_key")
                 for r in (rows[n] for n in CHILD_NAMES)]
         cleaned = normalize(with_priority(denormalize(parents, *kids, countries), progs)).select(*OUTPUT_COLUMNS)
-        prev = [b for b in done if b < batch_id]
-        current = spark.read.parquet(f"{root}/target/batch={prev[-1]:012d}") if prev else base_target
+        # Only the touched buckets of the target are merged and rewritten.
+        versions = {b: v for b, v in bucket_versions(spark, root, "target").items() if v < batch_id}
+        current = target_buckets(versions, buckets)
         merged = loading.upsert(current, cleaned).select(*OUTPUT_COLUMNS)
-        write_once(merged, root, "target", batch_id)
+        write_once(merged.withColumn("bucket", bucket_of(F.col("id"))), root, "target", batch_id,
+                   partition_by="bucket")
         batch.unpersist()
 
+    def target_buckets(versions: dict[int, int], buckets: list[int] | None) -> DataFrame:
+        """The target's rows in ``buckets`` (all when None): each bucket at its
+        latest version, or from the starting table if no batch has touched it."""
+        updated = read_buckets(spark, root, "target", versions, buckets)
+        wanted = base_target.withColumn("bucket", bucket_of(F.col("id")))
+        if buckets is not None:
+            wanted = wanted.where(F.col("bucket").isin(buckets))
+        untouched = wanted.where(~F.col("bucket").isin(list(versions))) if versions else wanted
+        parts = untouched.drop("bucket")
+        if updated is not None:
+            parts = parts.unionByName(updated.drop("bucket").select(*OUTPUT_COLUMNS))
+        return parts
+
     run_until_caught_up(arriving, process, root + "/_checkpoint")
-    done = committed_batches(spark, root, "target")
-    return spark.read.parquet(f"{root}/target/batch={done[-1]:012d}") if done else base_target
+    return target_buckets(bucket_versions(spark, root, "target"), None)
