@@ -10,6 +10,7 @@ from keelson.functions import (
     to_date_strict, to_number,
 )
 from keelson.operators.lookup import with_country_name
+from keelson.operators.observe import report_on_completion
 from keelson.operators.projects import (
     alias_id, clean_projects, dedup_ranked, keep_meaningful, load_order, resolve_aliases,
     with_priority,
@@ -74,6 +75,8 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = drop_empty_projects(spark, data_dir).where(F.col("id").isNotNull())
     ranked = with_priority(kept, programmes(spark, data_dir))
     out = dedup_ranked(ranked, "id", load_order())
+    out, _ = report_on_completion(out, "dedup_keep_first", "dedup_keep_first: {removed} records removed in total",
+                                  removed=F.coalesce(F.sum("removed"), F.lit(0)))
     return out.select("id", "rec_no", "source", F.col("removed").cast("bigint"))
 
 

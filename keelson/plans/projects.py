@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelson.config import LIST_COLUMNS, OUTPUT_COLUMNS
 from keelson.operators import rollup
+from keelson.operators.observe import report_on_completion
 from keelson.operators.projects import denormalize, normalize, record_id, with_priority
 from keelson.sources.tables import json_rows, programmes, read_table
 
@@ -81,5 +82,10 @@ def cleaned_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned 30-column project table, one row per id."""
-    return cleaned_projects(spark, data_dir).select(*OUTPUT_COLUMNS)
+    """The cleaned 30-column project table, one row per id.  The number of
+    duplicate rows removed is reported once the table has been computed."""
+    cleaned, _ = report_on_completion(
+        cleaned_projects(spark, data_dir), "normalize_projects",
+        "normalize_projects: {rows} rows kept, {removed} duplicate rows removed",
+        rows=F.count(F.lit(1)), removed=F.coalesce(F.sum("removed"), F.lit(0)))
+    return cleaned.select(*OUTPUT_COLUMNS)
