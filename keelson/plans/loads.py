@@ -334,22 +334,35 @@ def create_target_table(spark: SparkSession, data_dir: str, path: str | None = N
         schema = target_schema()
         spark.createDataFrame([], schema).write.partitionBy("programmesource").parquet(path)
         spark.createDataFrame([(schema.json(),)], "layout string").write.text(layout_path)
+    return describe(spark, target_layout(spark, path))
+
+
+def target_layout(spark: SparkSession, path: str) -> T.StructType:
+    """Declared layout of the target table at ``path`` (its stored schema when it
+    was not created by ``create_target_table``)."""
+    layout_path = path.rstrip("/") + "_layout"
     if exists(spark, layout_path):
-        schema = T.StructType.fromJson(json.loads(spark.read.text(layout_path).first()[0]))
-    else:
-        schema = spark.read.parquet(path).schema
-    return describe(spark, schema)
+        return T.StructType.fromJson(json.loads(spark.read.text(layout_path).first()[0]))
+    return spark.read.parquet(path).schema
+
+
+def read_target_table(spark: SparkSession, path: str) -> DataFrame:
+    """The target table at ``path`` read with its declared layout, so an empty
+    table (no data files yet) reads as an empty frame."""
+    return spark.read.schema(target_layout(spark, path)).parquet(path)
 
 
 def lowercase_layout(df: DataFrame) -> DataFrame:
     """Column names lower-cased (a lower-case column wins over its camelCase twin),
     and ``org_country_names`` added as NULL text when absent."""
-    names = {}
-    for c in df.columns:
+    names: dict[str, int] = {}
+    for i, c in enumerate(df.columns):
         low = c.lower()
         if low not in names or c == low:
-            names[low] = c
-    out = df.select(*[F.col(f"`{src}`").alias(low) for low, src in names.items()])
+            names[low] = i
+    # Names that differ only in case are ambiguous to Spark, so columns are taken by position.
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    out = positional.select(*[F.col(f"_c{i}").alias(low) for low, i in names.items()])
     if "org_country_names" not in out.columns:
         out = out.withColumn("org_country_names", F.lit(None).cast("string"))
     return out
