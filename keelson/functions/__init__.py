@@ -4,12 +4,10 @@ built-in Spark expressions, so it stays inside whole-stage code generation."""
 from keelson.functions.text import strip, is_blank, clean_text, clean_text_legacy, cap_length
 from keelson.functions.ids import canonical_id
 from keelson.functions.coerce import to_number, to_date_strict, is_truthy_text, is_truthy_money
-from keelson.functions.lists import (
-    ordered_distinct, join_list, scalar_list, label_list, as_array, ordered_distinct_joined,
-)
+from keelson.functions.lists import ordered_distinct, join_list, ordered_distinct_joined
 
 __all__ = [
     "strip", "is_blank", "clean_text", "clean_text_legacy", "cap_length", "canonical_id",
     "to_number", "to_date_strict", "is_truthy_text", "is_truthy_money", "ordered_distinct",
-    "join_list", "scalar_list", "label_list", "as_array", "ordered_distinct_joined",
+    "join_list", "ordered_distinct_joined",
 ]

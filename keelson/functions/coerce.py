@@ -17,9 +17,9 @@ def to_number(c) -> Column:
     a fraction alone, optional exponent) to double; anything else, including comma
     decimals, suffixes and non-finite results, is NULL."""
     s = strip(_col(c))
-    d = s.try_cast("double")
-    ok = s.rlike(DECIMAL_RE) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-    return F.when(ok, d)
+    # Only text matching the grammar is cast: a failing cast is costly.
+    d = F.when(s.rlike(DECIMAL_RE), s.try_cast("double"))
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def to_date_strict(c) -> Column:

@@ -11,6 +11,9 @@ from keelson.functions.text import _col, strip
 # alone, optional exponent.
 DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PLAIN_DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+INTEGER_RE = r"^[+-]?[0-9]+$"
+# Text that is already a canonical key: at most 18 digits (always within 64 bits), no leading zero.
+CANONICAL_RE = r"^(0|[1-9][0-9]{0,17})$"
 NON_FINITE_RE = r"(?i)^[+-]?(nan|inf|infinity)$"
 
 
@@ -23,12 +26,15 @@ def canonical_id(c) -> Column:
     NaN and infinity in any spelling give NULL.  Anything else, '' included, is
     returned unchanged.  Idempotent.
 
-    Plain integers, the common case, take a regex-free path (an exact cast);
-    only other values are matched against the number grammar.
+    Keys already in canonical form (up to 18 digits, no leading zero), the
+    common case, are recognised by one anchored match and returned as they are;
+    other integers take an exact cast, and only the rest are matched against the
+    number grammar.
     """
     raw = _col(c)
     s = strip(raw)
-    as_int = s.try_cast("bigint")
+    # A failing cast is costly, so only integer-looking text is cast.
+    as_int = F.when(s.rlike(INTEGER_RE), s.try_cast("bigint"))
     # Plain decimals: take the integer digits textually, which is exact for any length.
     sign = F.regexp_extract(s, r"^([+-]?)", 1)
     digits = F.regexp_extract(s, r"^[+-]?([0-9]*)", 1)
@@ -38,6 +44,7 @@ def canonical_id(c) -> Column:
     # Exponent forms: scale through an exact decimal, then truncate.
     exp_val = s.try_cast("decimal(38,18)").try_cast("bigint")
     return (F.when(raw.isNull(), F.lit(None).cast("string"))
+            .when(raw.rlike(CANONICAL_RE), raw)
             .when(as_int.isNotNull(), as_int.cast("string"))
             .when(s.rlike(NON_FINITE_RE), F.lit(None).cast("string"))
             .when(s.rlike(PLAIN_DECIMAL_RE), F.coalesce(plain_val.cast("string"), raw))

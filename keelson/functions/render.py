@@ -13,14 +13,16 @@ def double_text(c) -> Column:
     magnitudes ('12345678.5', '0.25', '3.0'); scientific notation outside
     1e-4 <= |x| < 1e16 and for values needing more than 10 decimals."""
     x = _col(c)
-    plain = F.regexp_replace(x.cast("decimal(38,10)").cast("string"), r"0+$", "")
+    in_range = (F.abs(x) >= 1e-4) & (F.abs(x) < 1e16)
+    # Only values in range reach the decimal cast, which would overflow for large ones.
+    ranged = F.when(in_range, x)
+    plain = F.regexp_replace(ranged.cast("decimal(38,10)").cast("string"), r"0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     exact = plain.cast("double") == x
-    in_range = (F.abs(x) >= 1e-4) & (F.abs(x) < 1e16)
     zero = x == 0
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("nan"))
-            .when(zero, F.when(F.signum(F.lit(1.0) / x) < 0, F.lit("-0.0")).otherwise(F.lit("0.0")))
+            .when(zero, F.when(x.cast("string").startswith("-"), F.lit("-0.0")).otherwise(F.lit("0.0")))
             .when(in_range & exact, plain)
             .otherwise(x.cast("string")))
 

@@ -84,6 +84,7 @@ def test_casefold(spark):
 
 
 @pytest.mark.parametrize("value,text", [(12345678.5, "12345678.5"), (0.25, "0.25"), (3.0, "3.0"),
-                                        (1e20, "1.0E20")])
+                                        (1e20, "1.0E20"), (1e300, "1.0E300"), (-2.5e-7, "-2.5E-7"),
+                                        (float("nan"), "nan"), (float("inf"), "Infinity"), (-0.0, "-0.0")])
 def test_double_text(spark, value, text):
     assert one(spark, double_text, value, "double") == text
