@@ -41,8 +41,9 @@ def first_occurrences(long: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def finish_lists(firsts: DataFrame, keys: Sequence[str], names: Sequence[str],
-                 empty: str | None = "") -> DataFrame:
-    """Lists from first-occurrence state: values ordered by first occurrence, joined by SEP."""
+                 empty: str | None = "", counts: bool = False) -> DataFrame:
+    """Lists from first-occurrence state: values ordered by first occurrence, joined
+    by SEP; with ``counts``, also ``<name>_items``, the number of list items."""
     keys = list(keys)
     grouped = firsts.groupBy(*keys).agg(
         F.collect_list(F.when(F.col("f") >= 0, F.struct("f", "o", "v"))).alias("_items"))
@@ -52,6 +53,8 @@ def finish_lists(firsts: DataFrame, keys: Sequence[str], names: Sequence[str],
         joined = F.array_join(F.array_distinct(vals), SEP)
         fallback = F.lit(None).cast("string") if empty is None else F.lit(empty)
         out.append(F.when(F.size(vals) > 0, joined).otherwise(fallback).alias(name))
+        if counts:
+            out.append(F.size(F.array_distinct(vals)).cast("int").alias(f"{name}_items"))
     return grouped.select(*out)
 
 
@@ -142,8 +145,7 @@ def coordinator_names(orgs: DataFrame) -> DataFrame:
     """Ordered distinct names of each project's coordinators, all formats."""
     rows = with_child_key(orgs)
     is_coord = F.lower(strip(F.col("role"))) == "coordinator"
-    out = rollup_lists(rows, ["source", "id"], "rec_no",
-                       [("coordinator_names", F.when(is_coord, F.col("name")))])
-    n = F.when(F.col("coordinator_names") == "", 0).otherwise(
-        F.size(F.split(F.col("coordinator_names"), r" \| ")))
-    return out.withColumn("coordinators", n.cast("int"))
+    fields = [("coordinator_names", F.when(is_coord, F.col("name")))]
+    firsts = first_occurrences(long_values(rows, ["source", "id"], "rec_no", fields), ["source", "id"])
+    out = finish_lists(firsts, ["source", "id"], ["coordinator_names"], counts=True)
+    return out.withColumnRenamed("coordinator_names_items", "coordinators")
