@@ -10,3 +10,19 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code() -> None:
+    # Python tasks carry this package's functions with them, so executors need
+    # no installed copy of it.
+    from pyspark import cloudpickle
+
+    import keelson
+
+    try:
+        cloudpickle.register_pickle_by_value(keelson)
+    except (ValueError, ImportError):
+        pass
+
+
+_ship_code()

@@ -69,6 +69,12 @@ def records_of(v: Column) -> Column:
              .otherwise(empty))
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable, so a
+    body that refers to it several times does not recompute it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def number_text(x: Column) -> Column:
     """A JSON number as written by the producer of the archives: integers as
     digits, numbers with a fraction or exponent in shortest round-trip form
@@ -85,11 +91,13 @@ def number_text(x: Column) -> Column:
 def value_text(x: Column) -> Column:
     """Text of a JSON value: strings unquoted, numbers as written, other scalars
     as printed, objects and arrays as JSON; NULL for JSON null or absence."""
-    scalar = F.try_variant_get(x, "$", "string")
-    is_number = F.schema_of_variant(x).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
-    return (F.when(x.isNull() | F.is_variant_null(x), F.lit(None).cast("string"))
-             .when(is_number, number_text(x))
-             .otherwise(F.coalesce(scalar, F.to_json(x))))
+    def text(v):
+        scalar = F.try_variant_get(v, "$", "string")
+        is_number = F.schema_of_variant(v).rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)")
+        return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
+                 .when(is_number, number_text(v))
+                 .otherwise(F.coalesce(scalar, F.to_json(v))))
+    return bind(x, text)
 
 
 def json_type(x: Column) -> Column:
@@ -105,11 +113,13 @@ def json_type(x: Column) -> Column:
 
 def is_truthy(x: Column) -> Column:
     """Python-style truthiness of a JSON value: not null, '', 0 or false."""
-    t = json_type(x)
-    return ~((t == "null")
-             | ((t == "string") & (F.try_variant_get(x, "$", "string") == ""))
-             | ((t == "boolean") & ~F.try_variant_get(x, "$", "boolean"))
-             | ((t == "number") & (F.try_variant_get(x, "$", "double") == 0)))
+    def truthy(v):
+        t = json_type(v)
+        return ~((t == "null")
+                 | ((t == "string") & (F.try_variant_get(v, "$", "string") == ""))
+                 | ((t == "boolean") & ~F.try_variant_get(v, "$", "boolean"))
+                 | ((t == "number") & (F.try_variant_get(v, "$", "double") == 0)))
+    return bind(x, truthy)
 
 
 def get_ci(obj: Column, key: str) -> Column:
@@ -153,9 +163,13 @@ def member_records(parsed: DataFrame) -> DataFrame:
     r = parsed.where(F.col("parsed")).select(
         "member_no", "source", "member", F.posexplode(records_of(F.col("doc"))).alias("pos", "rec"))
     r = r.withColumn("obj", _as_object(F.col("rec")))
+    o = F.col("obj")
+    # The raw key text is its own column, so canonicalising it does not re-derive it.
+    r = r.withColumn("_raw_id", F.coalesce(value_text(o["id"]), value_text(o["projectID"]),
+                                           value_text(o["projectid"])))
     return r.select("member_no", "source", "member", F.col("pos").cast("int"), "rec", "obj",
-                    F.col("obj").isNotNull().alias("is_object"),
-                    F.when(F.col("obj").isNotNull(), record_id(F.col("obj"))).alias("id"))
+                    o.isNotNull().alias("is_object"),
+                    F.when(o.isNotNull(), canonical_id(F.col("_raw_id"))).alias("id"))
 
 
 def project_objects(parsed: DataFrame) -> DataFrame:
