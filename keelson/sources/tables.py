@@ -40,9 +40,20 @@ def programmes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: list[str] | None = None,
-                    key: str = "id", partitions: int = 16, properties: dict | None = None) -> DataFrame:
-    """Read a database table in ``partitions`` parallel slices (by a hash of the
-    text key), selecting only ``columns``.  Credentials go in ``properties``."""
-    preds = [f"mod(abs(hashtext({key})), {partitions}) = {i}" for i in range(partitions)]
-    df = spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
+                    key: str = "id", partitions: int = 16, predicates: list[str] | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    properties: dict | None = None) -> DataFrame:
+    """Read a database table in ``partitions`` parallel slices, selecting only ``columns``.
+
+    Slices come from a numeric ``partition_column`` range (with ``lower`` and
+    ``upper`` bounds), from explicit ``predicates``, or by default from a hash of
+    the text ``key`` (PostgreSQL's ``hashtext``).  Credentials go in ``properties``.
+    """
+    props = properties or {}
+    if partition_column is not None:
+        df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                             numPartitions=partitions, properties=props)
+    else:
+        preds = predicates or [f"mod(abs(hashtext({key})), {partitions}) = {i}" for i in range(partitions)]
+        df = spark.read.jdbc(url, table, predicates=preds, properties=props)
     return df.select(*columns) if columns else df
