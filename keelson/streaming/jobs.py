@@ -83,7 +83,7 @@ def rollup_orgs_incrementally(stream: DataFrame, countries: DataFrame, root: str
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_batches(spark, root, "state"):
+        if batch_id in committed_batches(spark, root, "result"):
             return
         part = partial_lists(json_rows(batch), countries, org_list_fields()).withColumn(
             "bucket", bucket_of(F.col("id"))).cache()
@@ -93,13 +93,18 @@ def rollup_orgs_incrementally(stream: DataFrame, countries: DataFrame, root: str
         merged = part if old is None else old.unionByName(part).groupBy("source", "id", "f", "v", "bucket").agg(
             F.min("o").alias("o"))
         write_once(merged, root, "state", batch_id, partition_by="bucket")
+        # The result table is refreshed for the touched buckets in the same batch.
+        state = spark.read.parquet(f"{root}/state/batch={batch_id:012d}")
+        lists = finish_lists(state, ["source", "id"], names).withColumn("bucket", bucket_of(F.col("id")))
+        write_once(lists, root, "result", batch_id, partition_by="bucket")
         part.unpersist()
 
+    names = [n for n, _ in org_list_fields()]
     run_until_caught_up(stream, process, root + "/_checkpoint")
-    state = read_buckets(spark, root, "state", bucket_versions(spark, root, "state"))
-    if state is None:
+    result = read_buckets(spark, root, "result", bucket_versions(spark, root, "result"))
+    if result is None:
         return spark.createDataFrame([], "source string, id string")
-    return finish_lists(state.drop("bucket"), ["source", "id"], [n for n, _ in org_list_fields()])
+    return result.select("source", "id", *names)
 
 
 def streaming_org_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
