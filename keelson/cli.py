@@ -1,5 +1,12 @@
-"""Command line: ``python -m keelson.cli report <data_dir>`` prints the quality
-verdict of the loaded table and exits with status 1 when it fails the gate."""
+"""Command line.
+
+  python -m keelson.cli report <data_dir>
+      print the quality verdict of the loaded table; exit status 1 when it fails
+  python -m keelson.cli load-json <data_dir> <out_dir>
+      run the JSON archive job, writing checkpoint, merged target and load status
+  python -m keelson.cli load-csv <data_dir> <out_dir>
+      run the CSV archive job, writing merged target, batch status and dead letters
+"""
 
 from __future__ import annotations
 
@@ -7,20 +14,29 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from keelson.plans import quality
+from keelson.plans import loads, quality
 from keelson.session import apply_scale_settings
 
+USAGE = __doc__
+
 
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
-    if len(argv) != 2 or argv[0] != "report":
-        print("usage: python -m keelson.cli report <data_dir>", file=sys.stderr)
+    if not argv or argv[0] not in ("report", "load-json", "load-csv") or len(argv) != (2 if argv[0] == "report" else 3):
+        print(USAGE, file=sys.stderr)
         return 2
     spark = SparkSession.builder.getOrCreate()
     apply_scale_settings(spark, argv[1])
-    row = quality.quality_report(spark, argv[1]).first()
-    print(f"rows={row['rows']} score={row['overall_score']:.1f} rating={row['rating']} passed={row['passed']}")
-    return 0 if row["passed"] else 1
+    if argv[0] == "report":
+        row = quality.quality_report(spark, argv[1]).first()
+        print(f"rows={row['rows']} score={row['overall_score']:.1f} rating={row['rating']} passed={row['passed']}")
+        return 0 if row["passed"] else 1
+    if argv[0] == "load-json":
+        n = loads.json_archive_load(spark, argv[1], root=argv[2]).count()
+    else:
+        n = loads.csv_archive_load(spark, argv[1], root=argv[2]).count()
+    print(f"{argv[0]}: {n} rows; output under {argv[2]}")
+    return 0
 
 
 if __name__ == "__main__":

@@ -31,6 +31,11 @@ def cap_length(c, cap: int, keep: int, suffix: str = "...") -> Column:
     return F.when(F.length(c) > cap, F.concat(F.substring(c, 1, keep), F.lit(suffix))).otherwise(c)
 
 
+def _cap_regex(keep: int) -> str:
+    """Pattern matching text longer than ``keep + 3`` characters, keeping its first ``keep``."""
+    return f"(?s)^(.{{{keep}}}).{{4,}}$"
+
+
 def clean_text(c, max_length: int = TEXT_CAP) -> Column:
     """Loader text cleaning.
 
@@ -38,18 +43,22 @@ def clean_text(c, max_length: int = TEXT_CAP) -> Column:
     remains); each CR and each LF becomes one space (so CRLF gives two); inner
     tabs stay; values over ``max_length`` characters keep their first
     ``max_length - 3`` characters plus '...'.
+
+    Written as one flat chain (one trim, one translate that deletes NUL and maps
+    CR and LF, one anchored pattern for the cap, one final empty-to-NULL), so
+    the expression stays small when many columns are cleaned in one projection.
+    Deleting NUL after the strip and before the empty test gives the same result
+    as the steps in order, since NUL is not white space.
     """
-    s = F.nullif(strip(_col(c)), F.lit(""))
-    s = F.nullif(F.translate(s, "\x00", ""), F.lit(""))
-    s = F.translate(s, "\r\n", "  ")
-    return cap_length(s, max_length, max_length - 3)
+    s = F.translate(strip(_col(c)), "\r\n\x00", "  ")
+    s = F.regexp_replace(s, _cap_regex(max_length - 3), "$1...")
+    return F.nullif(s, F.lit(""))
 
 
 def clean_text_legacy(c, max_length: int = LEGACY_TEXT_CAP) -> Column:
     """Legacy CSV text cleaning: no strip; delete NUL; each CRLF pair, CR, LF
     and tab becomes one space; values over ``max_length`` characters keep their
     first ``max_length`` characters plus '...'; an empty result is NULL."""
-    s = F.translate(_col(c), "\x00", "")
-    s = F.regexp_replace(s, "\r\n|[\r\n\t]", " ")
-    s = cap_length(s, max_length, max_length)
+    s = F.regexp_replace(F.translate(_col(c), "\x00", ""), "\r\n|[\r\n\t]", " ")
+    s = F.regexp_replace(s, f"(?s)^(.{{{max_length}}}).+$", "$1...")
     return F.nullif(s, F.lit(""))

@@ -121,16 +121,17 @@ def keep_meaningful(df: DataFrame) -> DataFrame:
 def dedup_ranked(df: DataFrame, key: str, order: Sequence[Column], last: bool = False) -> DataFrame:
     """Keep one row per ``key``: the first by ``order`` (the last when ``last``).
 
-    Adds ``removed``, the number of other rows of the key.  Done as a hash
-    aggregate with ``min_by`` / ``max_by``, which combines map-side before the
-    shuffle, so a heavily repeated key costs one row per task, not a sort.
+    Adds ``removed``, the number of other rows of the key.  A hash aggregate
+    (combined map-side, so a heavily repeated key costs one row per task) finds
+    each key's best order values; the winning row is then fetched by a join on
+    the key and those values, which match exactly one row.
     """
-    others = [c for c in df.columns if c != key]
-    pick = F.max_by if last else F.min_by
-    agg = df.groupBy(key).agg(pick(F.struct(*others), F.struct(*order)).alias("_r"),
-                              F.count(F.lit(1)).alias("_n"))
-    return agg.select(key, *[F.col("_r")[c].alias(c) for c in others],
-                      (F.col("_n") - 1).alias("removed"))
+    names = [f"_o{i}" for i in range(len(order))]
+    keyed = df.select("*", *[o.alias(n) for o, n in zip(order, names)])
+    pick = F.max if last else F.min
+    best = keyed.groupBy(key).agg(pick(F.struct(*names)).alias("_best"), F.count(F.lit(1)).alias("_n"))
+    best = best.select(key, *[F.col("_best")[n].alias(n) for n in names], (F.col("_n") - 1).alias("removed"))
+    return keyed.join(best, [key, *names]).drop(*names)
 
 
 def load_order(priority: str = "priority", rec_no: str = "rec_no") -> list[Column]:

@@ -234,9 +234,13 @@ def load_checkpoint(spark: SparkSession, target: DataFrame, checkpoint: str,
     return written
 
 
-def json_archive_load(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Whole JSON job: denormalise, normalise, checkpoint, then upsert into the target."""
-    root = run_folder(spark, "json_archive_load")
+def json_archive_load(spark: SparkSession, data_dir: str, run_ts: dt.datetime | None = None,
+                      root: str | None = None) -> DataFrame:
+    """Whole JSON job: denormalise, normalise, checkpoint, then upsert into the target.
+
+    Writes ``checkpoint``, ``target`` and ``target_status`` under ``root`` (a new
+    folder under the checkpoint root by default)."""
+    root = root or run_folder(spark, "json_archive_load")
     checkpoint = write_checkpoint(spark, data_dir, root + "/checkpoint")
     return load_checkpoint(spark, _target(spark, data_dir), checkpoint, run_ts, root + "/target")
 
@@ -292,12 +296,14 @@ def csv_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def csv_archive_load(spark: SparkSession, data_dir: str, size: int = 25, transport=None) -> DataFrame:
+def csv_archive_load(spark: SparkSession, data_dir: str, size: int = 25, transport=None,
+                     root: str | None = None) -> DataFrame:
     """Whole CSV job: cleaned CSV projects, upserted into the target by id (written to
-    a new folder), then posted in batches with row-by-row retry."""
+    ``root``/target), then posted in batches with row-by-row retry (status and dead
+    letters under ``root``; a new folder under the checkpoint root by default)."""
     checkpoint_root(spark)
     rows = csv_projects(spark, data_dir).checkpoint(eager=True)
-    root = run_folder(spark, "csv_archive_load")
+    root = root or run_folder(spark, "csv_archive_load")
     target = _target(spark, data_dir)
     shared = [c for c in CSV_COLUMNS if c in target.columns]
     merged = loading.with_audit(loading.upsert(target, rows.select(*shared), columns=shared), _ts(None))
