@@ -45,3 +45,16 @@ def test_scale_settings_grow_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(huge["spark.sql.shuffle.partitions"]) == 100_000
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_generated_code_fits_without_fallback(spark, data_dir):
+    """The widest projections compile to generated code (no silent fallback to
+    slower execution when a method would exceed the JVM's size limit)."""
+    from keelson.plans import loads, members
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        for job in (projects.normalize_projects, loads.csv_projects, quality.sanitize_table,
+                    members.flatten_records, loads.changed_rows_only):
+            job(spark, data_dir).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.set("spark.sql.codegen.fallback", "true")
