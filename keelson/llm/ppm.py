@@ -82,12 +82,13 @@ class ByteModel:
             rows.append(blend([full, one[pair[part[0]] % SYMBOLS], none]))
         self.log = np.log10(np.array(rows)).astype(np.float32)
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word's bytes and end mark."""
-        pair, symbol = np.divmod(_contexts(words), SYMBOLS)
-        values = self.log[self.row[pair], symbol].astype(np.float64)
-        sizes = np.fromiter((len(w) + 1 for w in words), dtype=np.int64, count=len(words))
-        return np.add.reduceat(values, np.cumsum(sizes) - sizes) if len(words) else np.empty(0)
+
+def byte_scores(row: np.ndarray, log: np.ndarray, words: list[bytes]) -> np.ndarray:
+    """Log10 probability of each word's bytes and end mark, from a byte model's tables."""
+    pair, symbol = np.divmod(_contexts(words), SYMBOLS)
+    values = log[row[pair], symbol].astype(np.float64)
+    sizes = np.fromiter((len(w) + 1 for w in words), dtype=np.int64, count=len(words))
+    return np.add.reduceat(values, np.cumsum(sizes) - sizes) if len(words) else np.empty(0)
 
 
 def number_words(docs: DataFrame, held_out: Column, id_col: str, text_col: str, block: int) -> DataFrame:
@@ -154,12 +155,13 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     end = texts.where(~F.col("held_out")).count()
     seen, kinds = counts.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
     total, kinds = (seen or 0) + end, (kinds or 0) + (end > 0)
-    model = spark.sparkContext.broadcast(byte_model(counts))
+    model = byte_model(counts)
+    tables = spark.sparkContext.broadcast((model.row, model.log))
 
     def token_logs(c: np.ndarray, words: list[bytes]) -> np.ndarray:
         new = np.flatnonzero(c == 0)
         out = np.log10(np.maximum(c, 1)) - np.log10(max(total + kinds, 1))
-        out[new] = (np.log10(kinds / (total + kinds)) if total else 0.0) + model.value.score([words[i] for i in new])
+        out[new] = (np.log10(kinds / (total + kinds)) if total else 0.0) + byte_scores(*tables.value, [words[i] for i in new])
         return out
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

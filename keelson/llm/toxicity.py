@@ -6,10 +6,10 @@ for letters it resembles, separators and repeats may be noise, and a Viterbi
 search picks the reading that is likeliest under a character model of all texts.
 
 The restored words are scored by word parts: runs of five characters, word edges
-included, that labelled toxic texts share and clean ones lack.  Parts are chosen
-on at most ``SAMPLE`` labelled texts.  They must hold up in both halves of the
-sample, and equal texts always fall into the same half, so wording that only
-copies of one text share does not count.
+included, that labelled toxic texts share and clean ones lack.  They are chosen
+on at most ``SAMPLE`` labelled texts and weighed there by logistic regression.
+Parts must hold up in both halves of the sample, and equal texts always fall into
+the same half, so wording that only copies of one text share does not count.
 """
 
 from __future__ import annotations
@@ -123,44 +123,81 @@ def _read(texts: list[bytes], model: CharacterModel) -> tuple[list[np.ndarray],
     return coded, words, [[model.restore(w) for w in spaced_words(c, single, words)] for c in coded]
 
 
-def toxic_parts(sample: DataFrame, model: CharacterModel) -> tuple[dict[str, float], float]:
-    """(weights, prior): log likelihood ratio of each telling word part, and the log odds of the label.
-    sample has text and label (0 or 1)."""
-    def count(only: frozenset[str] | None, label: int) -> pa.Table:
+def _parts_found(texts: list[bytes], model: CharacterModel, only: frozenset[str] | None) -> list[set[str]]:
+    """The word parts of each text, or those among ``only``."""
+    coded, words, spaced = _read(texts, model)
+    found = [parts(w) if only is None else parts(w) & only for w in words]
+    telling = np.fromiter(map(bool, found), dtype=bool, count=len(found))
+    out = []
+    for codes, more in zip(coded, spaced):
+        own = set().union(*(found[c] for c in np.unique(codes[telling[codes]])), *map(parts, more))
+        out.append(own if only is None else own & only)
+    return out
+
+
+def candidate_parts(sample: DataFrame, model: CharacterModel) -> frozenset[str]:
+    """Word parts that are far likelier in toxic texts than in clean ones."""
+    def count(label: int, only: frozenset[str] | None, least: int) -> dict[str, int]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             from zlib import crc32
 
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for batch in batches:
                 texts = text_bytes(batch.column("text"))
-                coded, words, spaced = _read(texts, model)
-                found = [parts(w) for w in words]
-                if only is not None:
-                    found = [p & only for p in found]
-                for text, codes, more in zip(texts, coded, spaced):
-                    own = set().union(*(found[c] for c in np.unique(codes)), *map(parts, more))
-                    seen[crc32(text) & 1].update(own if only is None else own & only)
+                for text, own in zip(texts, _parts_found(texts, model, only)):
+                    seen[crc32(text) & 1].update(own)
             both = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(both, pa.string()), *(pa.array([s[p] for p in both], pa.int64()) for s in seen)],
                 ["part", "n0", "n1"])
 
-        counted = (sample.where(F.col("label") == label).select("text")
-                   .mapInArrow(run, "part string, n0 bigint, n1 bigint")
-                   .groupBy("part").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
-        return counted.where(F.least("n0", "n1") >= least).toArrow() if only is None else counted.toArrow()
+        found = (sample.where(F.col("label") == label).select("text")
+                 .mapInArrow(run, "part string, n0 bigint, n1 bigint")
+                 .groupBy("part").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+                 .where(F.least("n0", "n1") >= least).toArrow().to_pydict())
+        return {p: a + b for p, a, b in zip(found["part"], found["n0"], found["n1"])}
 
     n = dict(sample.groupBy("label").count().collect())
     toxic, clean = n.get(1, 0), n.get(0, 0)
-    prior = float(np.log((toxic + 0.5) / (clean + 0.5)))
-    least = max(1, toxic // 400)
-    common = count(None, 1).to_pydict()
-    wanted = {p: a + b for p, a, b in zip(common["part"], common["n0"], common["n1"])}
-    against = count(frozenset(wanted), 0).to_pydict()
-    other = {p: a + b for p, a, b in zip(against["part"], against["n0"], against["n1"])}
-    ratio = {p: float(np.log((k + 0.5) / (toxic + 1)) - np.log((other.get(p, 0) + 0.5) / (clean + 1)))
-             for p, k in wanted.items()}
-    return {p: r for p, r in ratio.items() if r >= 3.0}, prior
+    common = count(1, None, max(1, toxic // 400))
+    other = count(0, frozenset(common), 0)
+    return frozenset(p for p, k in common.items() if np.log((k + 0.5) / (toxic + 1)) -
+                     np.log((other.get(p, 0) + 0.5) / (clean + 1)) >= 2.5)
+
+
+def fit_weights(texts: list[list[int]], labels: np.ndarray, n: int, steps: int = 400) -> np.ndarray:
+    """Weights of ``n`` parts, then the intercept, by ridge logistic regression on present parts."""
+    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    part = np.fromiter((p for t in texts for p in t), dtype=np.int64, count=len(row))
+    weights, moved = np.zeros(n + 1), np.full(n + 1, 1e-8)
+    for _ in range(steps):
+        raw = weights[n] + np.bincount(row, weights[part], minlength=len(texts))
+        off = 1 / (1 + np.exp(-np.clip(raw, -50, 50))) - labels
+        slope = np.append(np.bincount(part, off[row], minlength=n) + 0.3 * weights[:n], off.sum())
+        moved += slope ** 2
+        weights -= 0.5 * slope / np.sqrt(moved)
+    return weights
+
+
+def toxic_parts(sample: DataFrame, model: CharacterModel) -> tuple[dict[str, float], float]:
+    """(weights, intercept) of a logistic model over word parts.  sample has text and label (0 or 1)."""
+    number = {p: i for i, p in enumerate(sorted(candidate_parts(sample, model)))}
+    known = frozenset(number)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _parts_found(text_bytes(batch.column("text")), model, known)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([sorted(number[p] for p in f) for f in found], pa.list_(pa.int32())), batch.column("label")],
+                ["parts", "label"])
+
+    # One narrow row for each of the sample's texts.
+    rows = sample.mapInArrow(run, "parts array<int>, label int").toArrow()
+    labels = rows.column("label").to_numpy().astype(float)
+    if not 0 < labels.sum() < len(labels):
+        return {}, float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    weights = fit_weights(rows.column("parts").to_pylist(), labels, len(number))
+    return {p: float(weights[i]) for p, i in number.items()}, float(weights[-1])
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str, text_col: str,
@@ -187,19 +224,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, limit:
     texts = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"),
                         F.col(text_col).cast("string").alias("text"))
     model = character_model(texts)
-    weights, prior = toxic_parts(labelled_sample(docs, labels, ~held_out, id_col, text_col, label_col, sample), model)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, model))
+    weights, intercept = toxic_parts(
+        labelled_sample(docs, labels, ~held_out, id_col, text_col, label_col, sample), model)
+    known = frozenset(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, characters = shared.value
-
-        def weight(word: str) -> float:
-            return max((known[p] for p in parts(word) if p in known), default=0.0)
-
         for table, rows in blocks(batches, "text", block):
-            coded, words, spaced = _read(rows, characters)
-            value = np.fromiter(map(weight, words), dtype=np.float64, count=len(words))
-            total = [prior + value[np.unique(c[value[c] > 0])].sum() + sum(map(weight, s)) for c, s in zip(coded, spaced)]
+            total = [intercept + sum(map(weights.__getitem__, sorted(own))) for own in _parts_found(rows, model, known)]
             score = 1 / (1 + np.exp(-np.clip(np.array(total, dtype=np.float64), -50, 50)))
             found = pa.table([table.column("id"), table.column("held_out"), pa.array(score),
                               pa.array((score >= limit).astype(np.int32))], ["id", "held_out", "score", "predicted"])
