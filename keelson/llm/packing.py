@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from keelson.llm.words import Numbering, blocks
 from keelson.operators.graph import settle
 
-GROUPS = 48
-LARGE = 8
+GROUPS = 200
+LARGE = 4
 
 
 @dataclass
