@@ -20,6 +20,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -144,45 +146,68 @@ def plan_layout(counts: dict[int, int], size: int) -> pd.DataFrame:
         ["length", "rank"], ignore_index=True)
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter by which byte-level vocabularies write each byte: printable Latin-1
+    characters stand for themselves, the others for the code points from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in plain)
+    return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(others)}
+
+
 class WordTokens:
-    """Token ids of texts by a tokenizer that drops white space, asked once per distinct word."""
+    """Token ids of texts by a lower-casing tokenizer that drops white space, asked once per
+    distinct word.  Words are remembered from one call to the next, up to ``most`` of them."""
 
-    def __init__(self, text: str) -> None:
+    def __init__(self, text: str, most: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(text)
-        self.marks = {m: self._ids([m.decode()])[0] for m in (b".", b",")}
+        self.tokenizer, self.letters, self.most = Tokenizer.from_str(text), byte_letters(), most
+        self.marks = {m: self._ids(m)[0] for m in (b".", b",")}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.stems, self.size, self.pool = Numbering(), np.empty(0, np.int64), np.zeros(1, np.uint32)
+
+    def _ids(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            # Nothing to prepare: the word goes straight to the merges.
+            return [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.letters))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        out = []
-        for at in range(0, len(words), 10_000):
-            out += [np.array(e.ids, dtype=np.uint32)
-                    for e in self.tokenizer.encode_batch_fast(words[at:at + 10_000], add_special_tokens=False)]
-        return out
+    def _learn(self, known: int) -> None:
+        ids = [self._ids(w) for w in islice(self.stems, known, None)]
+        self.size = np.append(self.size, np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)))
+        fresh = np.fromiter(chain.from_iterable(ids), dtype=np.uint32)
+        self.pool = np.concatenate([self.pool[:-1], fresh, np.zeros(1, np.uint32)])
 
-    def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
+    def encode(self, texts: list[bytes], end: int) -> Iterator[np.ndarray]:
         """Ids of each text, followed by ``end``."""
-        numbers, stems = Numbering(), Numbering()
-        # The tokenizer lower-cases; texts that may hold one of its special tokens are left as they are.
+        if len(self.stems) > self.most:
+            self._forget()
+        numbers, known = Numbering(), len(self.stems)
+        # Texts that may hold one of the tokenizer's special tokens are left as they are.
         coded = [numbers.encode((t if b"<|" in t else t.lower()).split()) for t in texts]
         # A full stop or comma after a letter is a token of its own.
-        cut = [(w[:-1], w[-1:]) if w[-1:] in self.marks and w[-2:-1].isalpha() else (w, b"") for w in numbers]
-        stem = stems.encode([s for s, _ in cut])
-        ids = self._ids([s.decode() for s in stems])
-        ids = [np.concatenate([ids[s], self.marks[m]]) if m else ids[s] for s, (_, m) in zip(stem, cut)]
-        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        pool, start = np.concatenate([np.empty(0, np.uint32), *ids]), np.cumsum(size) - size
-        out = []
+        mark = np.fromiter((self.marks.get(w[-1:], 0) if w[-2:-1].isalpha() else 0 for w in numbers),
+                           dtype=np.uint32, count=len(numbers))
+        stem = self.stems.encode([w[:-1] if m else w for w, m in zip(numbers, mark.tolist())])
+        self._learn(known)
+        start = (np.cumsum(self.size) - self.size)[stem]
+        size = self.size[stem] + (mark > 0)
         for c in coded:
             n = size[c]
             into = np.cumsum(n)
-            place = np.arange(into[-1] if len(c) else 0) + np.repeat(start[c] - into + n, n)
-            out.append(np.append(pool[place], np.uint32(end)))
-        return out
+            out = np.empty((into[-1] if len(c) else 0) + 1, dtype=np.uint32)
+            out[:-1] = self.pool[np.arange(len(out) - 1) + np.repeat(start[c] - into + n, n)]
+            last = mark[c]
+            out[into[last > 0] - 1] = last[last > 0]
+            out[-1] = end
+            yield out
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int, id_col: str = "doc_id", text_col: str = "text",
-                 block: int = 1 << 25) -> DataFrame:
+                 block: int = 1 << 24) -> DataFrame:
     """One row per piece: id, piece, start, length, ids (little-endian 32-bit numbers), and
     block and rank, which number the pieces of each length within a block."""
     with open(tokenizer, encoding="utf-8") as file:
