@@ -9,12 +9,12 @@ from keelson.functions.text import _col, strip
 
 # A decimal number: optional sign, digits with an optional fraction or a fraction
 # alone, optional exponent.
-DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-PLAIN_DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
+DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+PLAIN_DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 # Text that is already a canonical key: at most 18 digits (always within 64 bits), no leading zero.
-CANONICAL_RE = r"^(0|[1-9][0-9]{0,17})$"
-NON_FINITE_RE = r"(?i)^[+-]?(nan|inf|infinity)$"
+CANONICAL_RE = r"^(0|[1-9][0-9]{0,17})\z"
+NON_FINITE_RE = r"(?i)^[+-]?(nan|inf|infinity)\z"
 
 
 def canonical_id(c) -> Column:
@@ -41,8 +41,13 @@ def canonical_id(c) -> Column:
     plain_text = F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")),
                           F.when(digits == "", F.lit("0")).otherwise(digits))
     plain_val = plain_text.try_cast("bigint")
-    # Exponent forms: scale through an exact decimal, then truncate.
-    exp_val = s.try_cast("decimal(38,18)").try_cast("bigint")
+    # Exponent forms: move the point within the digits and cut there, which is exact for any length.
+    fraction = F.regexp_extract(s, r"\.([0-9]*)", 1)
+    power = F.regexp_extract(s, r"[eE]([+-]?[0-9]+)", 1).try_cast("bigint")
+    # Further right than this, any digit but 0 is out of range.
+    places = F.length(digits) + F.least(power, F.length(fraction) + 20)
+    moved = F.when(places > 0, F.rpad(F.concat(digits, fraction), places.cast("int"), F.lit("0"))).otherwise("0")
+    exp_val = F.concat(F.when(sign == "-", "-").otherwise(""), moved).try_cast("bigint")
     return (F.when(raw.isNull(), F.lit(None).cast("string"))
             .when(raw.rlike(CANONICAL_RE), raw)
             .when(as_int.isNotNull(), as_int.cast("string"))

@@ -1,5 +1,5 @@
-"""Column-level operators on any table: whitelists, renames with synonyms,
-alias fallbacks, blank filling, type-aligned unions and conditional deletes."""
+"""Column-level operators on any table: whitelists,
+blank filling, type-aligned unions and conditional deletes."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.config import FIELD_ALTERNATIVES, FIELD_RENAMES, MONEY_COLUMNS
+from keelson.config import MONEY_COLUMNS
 from keelson.functions import is_truthy_money, is_truthy_text
 
 
@@ -20,54 +20,6 @@ def select_allowed(df: DataFrame, allowed: Sequence[str]) -> DataFrame:
     return df.select(*[c for c in allowed if c in df.columns])
 
 
-def rename_fields(df: DataFrame, renames: Iterable[tuple[str, str]] = FIELD_RENAMES) -> DataFrame:
-    """Rename raw fields to output names: listed fields to their target, all others
-    to their lower-cased name.  When several fields map to one name, a field
-    already named exactly so wins, then the listed fields in list order (the
-    canonical spelling before its synonyms), then other case variants."""
-    renames = list(renames)
-    mapping = dict(renames)
-    order = {k: i for i, (k, _) in enumerate(renames)}
-    candidates: dict[str, list[tuple[int, int]]] = {}
-    for i, c in enumerate(df.columns):
-        target = mapping.get(c, c.lower())
-        if c == target:
-            rank = 0
-        elif c in mapping:
-            rank = 1 + order[c]
-        else:
-            rank = 10_000 + i
-        candidates.setdefault(target, []).append((rank, i))
-    # Names that differ only in case are ambiguous to Spark, so columns are taken by position.
-    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
-    return positional.select(*[F.col(f"_c{min(cs)[1]}").alias(t) for t, cs in candidates.items()])
-
-
-def alias_fallback(df: DataFrame, alternatives: Iterable[tuple[str, Sequence[str]]] = FIELD_ALTERNATIVES,
-                   truthy: Callable[[str], Callable[[Column], Column]] | None = None) -> DataFrame:
-    """Fill each target that is missing or falsy from its first truthy alternative.
-
-    Text is falsy when NULL or ''; money columns are also falsy at 0.  A target
-    with no truthy alternative keeps its value; a missing target is added when
-    any alternative exists.
-    """
-    def default_truthy(name: str):
-        return is_truthy_money if name in MONEY_COLUMNS else is_truthy_text
-    truthy = truthy or default_truthy
-    out = df
-    for target, alts in alternatives:
-        present = [a for a in alts if a in out.columns and a != target]
-        if not present:
-            continue
-        t = truthy(target)
-        base = F.col(target) if target in out.columns else F.lit(None).cast("string")
-        expr = F.when(t(base), base)
-        for a in present:
-            expr = expr.when(t(F.col(a)), F.col(a))
-        out = out.withColumn(target, expr.otherwise(base))
-    return out
-
-
 def blank(c: Column) -> Column:
     """NULL or the empty string (white space counts as a value)."""
     return c.isNull() | (c == "")

@@ -100,8 +100,9 @@ def json_batches(spark: SparkSession, data_dir: str, size: int = 50) -> DataFram
         "batch_no", "rows", "first_id", "last_id", "payload_bytes", "oversize")
 
 
-def batched_sink(spark: SparkSession, data_dir: str, size: int = 50, transport=None) -> DataFrame:
-    """Post the cleaned rows in batches; one status row per id per attempt.
+def batched_sink(spark: SparkSession, data_dir: str, size: int = 50, transport=None,
+                 retry_rows: bool = True) -> DataFrame:
+    """Post the cleaned rows in batches, once; one written status row per id per attempt.
 
     Without a transport, the endpoint named by ``KEELSON_SINK_URL`` is used when
     set, and a dry run that validates each payload otherwise.
@@ -111,7 +112,12 @@ def batched_sink(spark: SparkSession, data_dir: str, size: int = 50, transport=N
         transport = sink.HttpTransport() if os.environ.get("KEELSON_SINK_URL") else sink.DryRunTransport()
     cleaned = cleaned_projects(spark, data_dir)
     b = sink.batches(cleaned, load_order(), size, with_items=True)
-    return sink.post_batches(b, transport)
+    return write_and_read(sink.post_batches(b, transport, retry_rows), run_folder(spark, "sink_status"))
+
+
+def sink_status_summary(spark: SparkSession, data_dir: str, transport) -> DataFrame:
+    """Send all cleaned rows through ``transport`` and total up the answers received."""
+    return sink.status_totals(batched_sink(spark, data_dir, transport=transport, retry_rows=False))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,21 +222,20 @@ def report_programmes(spark: SparkSession, data_dir: str, cleaned: DataFrame) ->
 
 
 def load_checkpoint(spark: SparkSession, target: DataFrame, checkpoint: str,
-                    run_ts: dt.datetime | None, out_path: str, status_path: str | None = None) -> DataFrame:
+                    run_ts: dt.datetime | None, out_path: str, status_path: str | None = None,
+                    transport=None) -> DataFrame:
     """Upsert a cleaned checkpoint into ``target`` with audit timestamps, write the
-    result, and write one status row per batch plus a load summary."""
+    result, post it in batches (by default a dry run that validates each), and write
+    the answer to every batch plus a load summary."""
     cleaned = target.sparkSession.read.parquet(checkpoint)
     merged = loading.with_audit(loading.upsert(target, cleaned.select(*OUTPUT_COLUMNS)), _ts(run_ts))
     written = write_and_read(merged.select(*TARGET_COLUMNS), out_path)
     status_path = status_path or out_path.rstrip("/") + "_status"
-    status = sink.batches(cleaned, load_order(), 50).select(
-        "batch_no", "rows", "first_id", "last_id", "payload_bytes",
-        F.lit(201).alias("status_code"))
-    status.write.mode("errorifexists").parquet(status_path + "/batches")
-    loaded = target.sparkSession.read.parquet(status_path + "/batches")
-    loaded.agg(F.count(F.lit(1)).alias("batches"), F.sum("rows").alias("rows_loaded"),
-               F.count_if(~F.col("status_code").isin(*SUCCESS_CODES)).alias("batches_failed")) \
-        .write.mode("errorifexists").json(status_path + "/summary")
+    sent = sink.batches(cleaned, load_order(), 50, with_items=True)
+    answers = write_and_read(sink.post_batches(sent, transport or sink.DryRunTransport()), status_path + "/rows")
+    sent.select("batch_no", "first_id", "last_id").join(sink.batch_status(answers), "batch_no").write.mode(
+        "errorifexists").parquet(status_path + "/batches")
+    sink.status_totals(answers).write.mode("errorifexists").json(status_path + "/summary")
     return written
 
 

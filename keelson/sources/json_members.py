@@ -1,10 +1,10 @@
 """JSON archive members: strict validity, envelopes and records, as Spark variants.
 
-A member is one whole file held in one row; members parse in parallel across
-tasks.  Validity needs an exact JSON grammar check (Spark's parser accepts
-trailing text), which a vectorised pandas UDF does with Python's ``json``;
-everything else -- envelopes, records, fields and their types -- runs on
-Spark's ``variant`` type.
+A member is one whole file held in one row; members are read in parallel across
+tasks.  The reading task checks the exact JSON grammar (Spark's parser accepts
+trailing text) and cuts the member into its records, one at a time, so a member
+may be of any size.  Each record then becomes a Spark ``variant``, on which
+fields and their types are read.
 """
 
 from __future__ import annotations
@@ -25,18 +25,74 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-@F.pandas_udf(T.BooleanType())
-def json_valid(bodies: pd.Series) -> pd.Series:
-    """True when the text is exactly one valid JSON value (surrounding white space allowed)."""
-    def ok(text) -> bool:
-        if text is None:
-            return False
+def _next(text: str, at: int) -> int:
+    """Position of the next character that is not white space."""
+    while text[at:at + 1] in (" ", "\t", "\n", "\r"):
+        at += 1
+    return at
+
+
+def _spans(text: str, at: int, decode) -> tuple[list[tuple[str | None, int, int]], int]:
+    """(key, start, end) of each value directly inside the array or object at ``at``, and its end."""
+    named, close = text[at] == "{", "}" if text[at] == "{" else "]"
+    found: list[tuple[str | None, int, int]] = []
+    at = _next(text, at + 1)
+    while text[at:at + 1] != close or found:
+        key = None
+        if named:
+            if text[at:at + 1] != '"':
+                raise ValueError("a key must be a string")
+            key, at = decode(text, at)
+            at = _next(text, at)
+            if text[at:at + 1] != ":":
+                raise ValueError("a key needs a colon")
+            at = _next(text, at + 1)
+        _, end = decode(text, at)
+        found.append((key, at, end))
+        at = _next(text, end)
+        if text[at:at + 1] == close:
+            break
+        if text[at:at + 1] != ",":
+            raise ValueError("values need a comma between them")
+        at = _next(text, at + 1)
+    return found, at + 1
+
+
+def split_records(text: str) -> list[str]:
+    """The project records of one JSON text, each as written.
+
+    They are a top-level array's items; else what stands under 'projects', else under
+    'project'; else the object itself.  Scalars give none.  Raises ValueError where
+    the text is not exactly one JSON value.
+    """
+    decode = json.JSONDecoder(parse_constant=_reject_constant).raw_decode
+    at = _next(text, 0)
+    if text[at:at + 1] not in ("[", "{"):
+        records, end = [], decode(text, at)[1]
+    else:
+        inner, end = _spans(text, at, decode)
+        records = [(a, b) for _, a, b in inner]
+        if text[at] == "{":
+            fields = {key: (a, b) for key, a, b in inner}
+            held = fields.get("projects", fields.get("project"))
+            records = [(at, end)] if held is None else [held] if text[held[0]] == "{" else []
+            if held is not None and text[held[0]] == "[":
+                records = [(a, b) for _, a, b in _spans(text, held[0], decode)[0]]
+    if _next(text, end) != len(text):
+        raise ValueError("text after the value")
+    return [text[a:b] for a, b in records]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def member_texts(bodies: pd.Series) -> pd.Series:
+    """Records of each member as text; NULL for a member that is not valid JSON, or that
+    nests too deeply to be read."""
+    def split(text) -> list[str] | None:
         try:
-            json.loads(text, parse_constant=_reject_constant)
-            return True
-        except ValueError:
-            return False
-    return bodies.map(ok).astype(bool)
+            return None if text is None else split_records(text)
+        except (ValueError, RecursionError):
+            return None
+    return pd.Series([split(t) for t in bodies], dtype=object)
 
 
 def _as_array(v: Column) -> Column:
@@ -47,28 +103,6 @@ def _as_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def _envelope(x: Column) -> Column:
-    """Records held under an envelope key: an array's items, or a lone object."""
-    empty = F.array().cast("array<variant>")
-    return (F.when(_as_array(x).isNotNull(), _as_array(x))
-             .when(_as_object(x).isNotNull(), F.array(x))
-             .otherwise(empty))
-
-
-def records_of(v: Column) -> Column:
-    """Project records of a parsed member: a top-level array's items; else the
-    value under 'projects', else under 'project'; else the object itself.
-    Scalars give none."""
-    obj = _as_object(v)
-    empty = F.array().cast("array<variant>")
-    return (F.when(v.isNull(), empty)
-             .when(_as_array(v).isNotNull(), _as_array(v))
-             .when(obj.isNotNull() & F.map_contains_key(obj, "projects"), _envelope(obj["projects"]))
-             .when(obj.isNotNull() & F.map_contains_key(obj, "project"), _envelope(obj["project"]))
-             .when(obj.isNotNull(), F.array(v))
-             .otherwise(empty))
-
-
 def bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body`` as a lambda variable, so a
     body that refers to it several times does not recompute it."""
@@ -146,30 +180,31 @@ def record_id(obj: Column) -> Column:
 
 
 def parse_members(members: DataFrame) -> DataFrame:
-    """JSON members (name ending '.json', case-sensitive) with ``parsed`` (strict
-    validity) and ``doc`` (the parsed variant, NULL when invalid)."""
+    """JSON members (name ending '.json', case-sensitive) with ``texts``, their records as
+    text, and ``parsed``, which is false when the member could not be read."""
     ship_code()
     spark = members.sparkSession
     # Objects with repeated keys are valid JSON; the last occurrence wins.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    m = members.where(F.col("member").endswith(".json"))
-    m = m.withColumn("parsed", json_valid(F.col("body")))
-    return m.withColumn("doc", F.when(F.col("parsed"), F.try_parse_json(F.col("body")))).drop("body")
+    m = members.where(F.col("member").endswith(".json")).withColumn("texts", member_texts(F.col("body"))).drop("body")
+    return m.withColumn("parsed", F.col("texts").isNotNull())
 
 
 def member_records(parsed: DataFrame) -> DataFrame:
     """One row per record of each parsed member: ``pos`` (from 0), ``rec`` (variant),
-    ``obj`` (its fields when it is an object), ``is_object`` and ``id``."""
+    ``obj`` (its fields when it is an object), ``is_object`` and ``id``.
+
+    A record nested deeper than Spark's variants go has NULL fields."""
     r = parsed.where(F.col("parsed")).select(
-        "member_no", "source", "member", F.posexplode(records_of(F.col("doc"))).alias("pos", "rec"))
+        "member_no", "source", "member", F.posexplode("texts").alias("pos", "text"))
+    r = r.withColumn("is_object", F.col("text").startswith("{")).withColumn("rec", F.try_parse_json("text"))
     r = r.withColumn("obj", _as_object(F.col("rec")))
     o = F.col("obj")
     # The raw key text is its own column, so canonicalising it does not re-derive it.
     r = r.withColumn("_raw_id", F.coalesce(value_text(o["id"]), value_text(o["projectID"]),
                                            value_text(o["projectid"])))
-    return r.select("member_no", "source", "member", F.col("pos").cast("int"), "rec", "obj",
-                    o.isNotNull().alias("is_object"),
-                    F.when(o.isNotNull(), canonical_id(F.col("_raw_id"))).alias("id"))
+    return r.select("member_no", "source", "member", F.col("pos").cast("int"), "rec", "obj", "is_object",
+                    F.when(F.col("is_object"), canonical_id(F.col("_raw_id"))).alias("id"))
 
 
 def project_objects(parsed: DataFrame) -> DataFrame:
@@ -177,5 +212,4 @@ def project_objects(parsed: DataFrame) -> DataFrame:
     return member_records(parsed.where(F.col("member") == "project.json")).where(F.col("is_object"))
 
 
-__all__ = ["json_valid", "parse_members", "member_records", "project_objects", "records_of",
-           "value_text", "json_type", "is_truthy", "get_ci", "items_of", "record_id"]
+__all__ = ["split_records", "parse_members", "member_records", "project_objects", "value_text", "json_type", "is_truthy", "get_ci", "items_of", "record_id"]

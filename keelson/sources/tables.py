@@ -6,21 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-_READS: dict[tuple[int, str], DataFrame] = {}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` (one Parquet dataset per table) from ``data_dir``.
-
-    The input tables do not change while a session runs, so each is listed and
-    its schema read once per session; later reads reuse that DataFrame.
-    """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    key = (id(spark), path)
-    df = _READS.get(key)
-    if df is None:
-        df = _READS[key] = spark.read.parquet(path)
-    return df
+    """Read table ``name`` (one Parquet dataset per table) from ``data_dir``, as it is now."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def json_rows(df: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from keelson.operators.columns import (
-    alias_fallback, delete_where, fill_blanks, rename_fields, select_allowed, union_by_name,
+    delete_where, fill_blanks, select_allowed, union_by_name,
 )
 
 
@@ -12,26 +12,6 @@ def test_select_allowed_keeps_order_and_skips_absent(spark):
     assert select_allowed(df, ["id", "missing", "title"]).columns == ["id", "title"]
 
 
-def test_rename_fields_precedence(spark):
-    df = spark.createDataFrame([("p", "fp", "b", "t", "T2", "x")],
-                               "programme string, frameworkProgramme string, budget string, title string, "
-                               "Title string, Other string")
-    out = rename_fields(df)
-    row = out.first()
-    assert row["frameworkprogramme"] == "fp"
-    assert row["totalcost"] == "b"
-    assert row["title"] == "t"
-    assert row["other"] == "x"
-
-
-def test_alias_fallback(spark):
-    df = spark.createDataFrame([("0", "5", None, "d"), ("0", None, "", None), ("7", "5", "g", "d")],
-                               "totalcost string, total_cost string, grantdoi string, doi string")
-    rows = alias_fallback(df).collect()
-    assert [r["totalcost"] for r in rows] == ["5", "0", "7"]
-    assert [r["grantdoi"] for r in rows] == ["d", "", "g"]
-
-
 def test_fill_blanks(spark):
     parent = spark.createDataFrame([(1, None), (2, ""), (3, " "), (4, "p")], "k int, v string")
     child = spark.createDataFrame([(k, "c") for k in (1, 2, 3, 4)], "k int, v string")

@@ -88,3 +88,21 @@ def test_casefold(spark):
                                         (float("nan"), "nan"), (float("inf"), "Infinity"), (-0.0, "-0.0")])
 def test_double_text(spark, value, text):
     assert one(spark, double_text, value, "double") == text
+
+
+def test_keys_with_line_breaks_and_long_fractions(spark):
+    from keelson.functions import canonical_id
+
+    want = {"105617\n": "105617", "105617\r\n": "105617", "105617 ": "105617", "9.99999999999999999999e0": "9",
+            "12345e-2": "123", "-1.29e1": "-12", "0.00e99": "0", "1e99": "1e99", "5e-9": "0", "-5e-9": "0", "1e3": "1000"}
+    df = spark.createDataFrame([(k,) for k in want], "k string")
+    assert {r[0]: r[1] for r in df.select("k", canonical_id("k")).collect()} == want
+
+
+def test_tables_are_read_as_they_are_now(spark, tmp_path):
+    from keelson.sources.tables import read_table
+
+    path = str(tmp_path / "t.parquet")
+    for n in (10, 20):
+        spark.range(10).write.mode("append").parquet(path)
+        assert read_table(spark, str(tmp_path), "t").count() == n

@@ -121,3 +121,20 @@ def test_union_member_rows_match_python(spark, data_dir):
     got = {(r["record_ref"], r["record_pos"], r["source"], r["title"], r["totalcost"])
            for r in members.union_sources(spark, data_dir).where("origin = 'members'").collect()}
     assert got == want
+
+
+def test_large_and_deep_members_lose_no_record(spark):
+    """Made-up members: many records in one text, one deep record, and one too deep to read."""
+    from keelson.sources import json_members as jm
+
+    many = '{"projects": [' + ", ".join('{"id": %d, "text": "%s"}' % (i, "x" * 4000) for i in range(35000)) + "]}"
+    deep = '[{"id": 1}, {"id": 2, "a": ' + "[" * 2000 + "]" * 2000 + "}]"
+    texts = [(1, deep, 2), (2, "[" * 200_000 + "]" * 200_000, None), (3, '{"id": 5} x', None), (4, " [ ] ", 0),
+             (5, '{"project": {"id": 1}, "a": 2}', 1), (6, '{"projects": null, "project": [1]}', 0), (7, "[1,]", None)]
+    assert len(many) > 128 * 1024 * 1024 and len(jm.split_records(many)) == 35000
+    df = spark.createDataFrame([(n, "s", "project.json", t) for n, t, _ in texts],
+                               "member_no long, source string, member string, body string")
+    parsed = jm.parse_members(df)
+    found = {n: None if t is None else len(t) for n, t in parsed.select("member_no", "texts").collect()}
+    assert found == {n: want for n, _, want in texts}
+    assert jm.member_records(parsed).where("member_no = 1").count() == 2

@@ -65,3 +65,26 @@ def test_quality_report_document(spark, data_dir, tmp_path):
     assert len(doc["completeness"]) == 29 and len(doc["category_scores"]) == 8
     assert {d["column_name"] for d in doc["distribution"]} == {"programmesource", "frameworkprogramme"}
     assert len(doc["list_columns"]) == 12
+
+
+class CountingTransport:
+    """Refuses a few batches and notes every call in a file."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def send(self, payload):
+        with open(self.path, "a") as f:
+            f.write("x")
+        return (500 if len(payload) % 3 == 0 else None if len(payload) % 3 == 1 else 200), ""
+
+
+def test_every_batch_is_sent_once(spark, small_dir, tmp_path):
+    from keelson.plans import loads
+
+    calls = tmp_path / "calls"
+    total = loads.sink_status_summary(spark, small_dir, CountingTransport(str(calls)))
+    r = total.first()
+    total.collect()
+    assert len(calls.read_text()) == r["batches"] and r["rows_attempted"] == r["rows_loaded"] + r["rows_failed"] > 0
+    assert r["success_pct"] == 100 * r["rows_loaded"] / r["rows_attempted"]
