@@ -158,7 +158,7 @@ class WordTokens:
     """Token ids of texts by a lower-casing tokenizer that drops white space, asked once per
     distinct word.  Words are remembered from one call to the next, up to ``most`` of them."""
 
-    def __init__(self, text: str, most: int = 1_000_000) -> None:
+    def __init__(self, text: str, most: int = 400_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.letters, self.most = Tokenizer.from_str(text), byte_letters(), most
@@ -207,7 +207,7 @@ class WordTokens:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int, id_col: str = "doc_id", text_col: str = "text",
-                 block: int = 1 << 24) -> DataFrame:
+                 block: int = 1 << 23) -> DataFrame:
     """One row per piece: id, piece, start, length, ids (little-endian 32-bit numbers), and
     block and rank, which number the pieces of each length within a block."""
     with open(tokenizer, encoding="utf-8") as file:

@@ -33,6 +33,7 @@ LOOKS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
 NOISE = set(".-_*~'`^,:;/\\#%&=")
 SWAP, DROP, REPEAT = -1.0, -0.5, -0.2
 KINDS = 28
+NOTHING: frozenset[str] = frozenset()
 
 
 def _letter(c: str) -> int:
@@ -126,7 +127,7 @@ def _read(texts: list[bytes], model: CharacterModel) -> tuple[list[np.ndarray],
 def _parts_found(texts: list[bytes], model: CharacterModel, only: frozenset[str] | None) -> list[set[str]]:
     """The word parts of each text, or those among ``only``."""
     coded, words, spaced = _read(texts, model)
-    found = [parts(w) if only is None else parts(w) & only for w in words]
+    found = [parts(w) if only is None else parts(w) & only or NOTHING for w in words]
     telling = np.fromiter(map(bool, found), dtype=bool, count=len(found))
     out = []
     for codes, more in zip(coded, spaced):
@@ -144,8 +145,10 @@ def candidate_parts(sample: DataFrame, model: CharacterModel) -> frozenset[str]:
             seen: tuple[Counter, Counter] = (Counter(), Counter())
             for batch in batches:
                 texts = text_bytes(batch.column("text"))
-                for text, own in zip(texts, _parts_found(texts, model, only)):
-                    seen[crc32(text) & 1].update(own)
+                for at in range(0, len(texts), 200):
+                    some = texts[at:at + 200]
+                    for text, own in zip(some, _parts_found(some, model, only)):
+                        seen[crc32(text) & 1].update(own)
             both = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(both, pa.string()), *(pa.array([s[p] for p in both], pa.int64()) for s in seen)],
@@ -213,7 +216,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, learn: Column, id_col: s
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, limit: float = 0.3, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE,
-                   block: int = 1 << 25) -> DataFrame:
+                   block: int = 1 << 23) -> DataFrame:
     """One row per document: id, held_out, score (0 to 1) and predicted (1 from ``limit`` on).
 
     ``held_out`` is an expression over the id that marks rows whose labels must not

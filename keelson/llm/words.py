@@ -15,6 +15,10 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return pc.fill_null(column, "").cast(pa.binary()).to_pylist()
 
 
+#: Rows looked at before a block's size is checked again.
+ROWS = 256
+
+
 class Numbering(defaultdict):
     """Maps each new word to the next number, in order of first sight."""
 
@@ -38,12 +42,14 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int) -> Iterator
     texts: list[bytes] = []
     size = 0
     for batch in batches:
-        new = text_bytes(batch.column(text))
-        held.append(batch)
-        texts += new
-        size += sum(map(len, new))
-        if size >= limit:
-            yield pa.Table.from_batches(held), texts
-            held, texts, size = [], [], 0
+        for at in range(0, len(batch), ROWS):
+            part = batch.slice(at, ROWS)
+            new = text_bytes(part.column(text))
+            held.append(part)
+            texts += new
+            size += sum(map(len, new))
+            if size >= limit:
+                yield pa.Table.from_batches(held), texts
+                held, texts, size = [], [], 0
     if held:
         yield pa.Table.from_batches(held), texts
