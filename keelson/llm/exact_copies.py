@@ -60,11 +60,12 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
+    # Inside a struct a NULL id equals another, so the join and the removal of repeated
+    # rows have the same plain keys and the documents are shuffled once for both.
     stay = (find_copies(docs, id_col, text_col).where("kept")
-            .select(F.col(id_col).alias("keep_id"), F.col("text_sha256").alias("keep_digest")))
+            .select(F.struct(F.col(id_col).alias("id")).alias("keep_id"), F.col("text_sha256").alias("keep_digest")))
     # Packed into one column, the documents' own names cannot clash with these.
     packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"),
-                         F.col(id_col).alias("id"), text_digest(text_col).alias("digest"))
-    return (packed.join(stay, (F.col("digest") == F.col("keep_digest"))
-                        & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi")
-                  .dropDuplicates(["id", "digest"]).select("doc.*"))
+                         F.struct(F.col(id_col).alias("id")).alias("id"), text_digest(text_col).alias("digest"))
+    return (packed.join(stay, (F.col("digest") == F.col("keep_digest")) & (F.col("id") == F.col("keep_id")), "left_semi")
+                  .dropDuplicates(["digest", "id"]).select("doc.*"))
