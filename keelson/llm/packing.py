@@ -209,14 +209,15 @@ class WordTokens:
 def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int, id_col: str = "doc_id", text_col: str = "text",
                  block: int = 1 << 23) -> DataFrame:
     """One row per piece: id, piece, start, length, ids (little-endian 32-bit numbers), and
-    block and rank, which number the pieces of each length within a block."""
+    task and rank, which number the pieces of each length within a task."""
     with open(tokenizer, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        number, words = TaskContext.get().partitionId() << 32, None
+        task, words = TaskContext.get().partitionId(), None
+        seen = np.zeros(size + 1, dtype=np.int64)
         for table, texts in blocks(batches, "text", block):
             words = words or WordTokens(shared.value)
             rows, piece, start, length, ids = [], [], [], [], []
@@ -228,17 +229,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end: int, id_col: s
                     start.append(at)
                     length.append(len(part))
                     ids.append(part.tobytes())
-            rank = pd.Series(length, dtype="int64").groupby(length).cumcount() if length else pd.Series(dtype="int64")
+            sizes = np.array(length, dtype=np.int64)
+            rank = seen[sizes] + pd.Series(sizes).groupby(sizes).cumcount().to_numpy()
+            seen += np.bincount(sizes, minlength=size + 1)
             yield from pa.table({
                 "id": table.column("id").take(pa.array(rows, pa.int64())), "piece": pa.array(piece, pa.int32()),
                 "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
-                "ids": pa.array(ids, pa.binary()), "block": pa.array([number] * len(rows), pa.int64()),
-                "rank": pa.array(rank.to_numpy())}).to_batches(max_chunksize=5000)
-            number += 1
+                "ids": pa.array(ids, pa.binary()), "task": pa.array(np.full(len(rows), task, np.int32)),
+                "rank": pa.array(rank)}).to_batches(max_chunksize=5000)
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, piece int, start bigint, length bigint, ids binary, block bigint, rank bigint")
+    return rows.mapInArrow(run, f"id {kind}, piece int, start bigint, length bigint, ids binary, task int, rank bigint")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end: int = 1, id_col: str = "doc_id",
@@ -251,12 +253,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end: int =
     to return instead of the ids themselves.  NULL and empty texts are the end id alone.
     """
     pieces = settle(token_pieces(docs, tokenizer, size, end, id_col, text_col).select(
-        "id", "piece", "start", "length", F.col("ids") if content is None else content, "block", "rank"), "packing")
-    counts = settle(pieces.groupBy("length", "block").agg(F.count(F.lit(1)).alias("n")), "packing")
+        "id", "piece", "start", "length", F.col("ids") if content is None else content, "task", "rank"), "packing")
+    counts = settle(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "packing")
     # At most ``size`` rows.
     plan = plan_layout({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, size)
-    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = counts.select("length", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # Written, so that Spark knows its size and moves the pieces only when this table is large:
+    # it has at most ``size`` rows for each task that read documents.
+    earlier = settle(counts.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")),
+                     "packing")
     keys = plan["length"].to_numpy(np.int64) * (1 << 48) + plan["rank"].to_numpy(np.int64)
 
     @F.pandas_udf("struct<sequence_id: bigint, offset: bigint>")
@@ -268,7 +273,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 4096, end: int =
         return pd.DataFrame({"sequence_id": row["sequence"].to_numpy() + inside // copies,
                              "offset": row["offset"].to_numpy() + inside % copies * length.to_numpy()})
 
-    return (pieces.join(earlier, ["length", "block"])
+    return (pieces.join(earlier, ["length", "task"])
             .withColumn("place", place("length", F.col("rank") + F.col("earlier")))
-            .drop("block", "rank", "earlier").select(F.col("id").alias(id_col), "piece", "start", "length",
+            .drop("task", "rank", "earlier").select(F.col("id").alias(id_col), "piece", "start", "length",
                                                      *[c for c in pieces.columns[4:5]], "place.sequence_id", "place.offset"))
