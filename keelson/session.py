@@ -30,11 +30,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Plain filesystem path for a ``file:`` URI (used only by local file listings)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster's file system."""
     jvm = spark.sparkContext._jvm
@@ -43,8 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-
-
 def ship_code() -> None:
     """Serialise this package's functions by value in Python tasks, so executors
     need no installed copy of it (the code travels with each task)."""

@@ -9,37 +9,37 @@ lines are skipped and reported.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-log = logging.getLogger(__name__)
+from keelson.operators.graph import settle
 
 CORRUPT = "_malformed_line"
 QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 
 def read_csv_members(spark: SparkSession, path: str, fields: Sequence[tuple[str, T.DataType]]) -> tuple[DataFrame, DataFrame]:
-    """Read CSV members at ``path`` with the given header fields.
+    """Read CSV members at ``path``, taking ``fields`` by their names in the header.
 
     Returns (rows, skipped): rows have the fields (empty text read as NULL, the
-    text 'NA' kept); skipped are the over-long lines with their raw text.
+    text 'NA' kept, a field that the header lacks NULL); skipped are the over-long
+    lines with their raw text.  All members at ``path`` share one header; another
+    one stops the job.
     """
-    schema = T.StructType([T.StructField(n, t, True) for n, t in fields] + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
-           .option("multiLine", True).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).option("nullValue", "")
-           .csv(path))
-    raw = raw.cache()
+    reader = (spark.read.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
+              .option("multiLine", True))
+    header, types = reader.csv(path).columns, dict(fields)
+    schema = T.StructType([*(T.StructField(n, types.get(n, T.StringType())) for n in header),
+                           T.StructField(CORRUPT, T.StringType())])
+    raw = settle(reader.schema(schema).option("enforceSchema", False).option("mode", "PERMISSIVE")
+                 .option("columnNameOfCorruptRecord", CORRUPT).option("nullValue", "").csv(path), "csv_members")
     n_fields = F.size(F.split(F.regexp_replace(F.col(CORRUPT), QUOTED, ""), ";", -1))
-    too_long = F.col(CORRUPT).isNotNull() & (n_fields > len(fields))
-    names = [n for n, _ in fields]
+    too_long = F.col(CORRUPT).isNotNull() & (n_fields > len(header))
     rows = raw.where(~too_long).select(*[
-        F.nullif(F.col(n), F.lit("")).alias(n) if isinstance(t, T.StringType) else F.col(n)
-        for n, t in fields])
+        (F.lit(None).cast(t) if n not in header else F.nullif(F.col(n), F.lit("")) if isinstance(t, T.StringType)
+         else F.col(n)).alias(n) for n, t in fields])
     skipped = raw.where(too_long).select(F.col(CORRUPT).alias("line"))
-    return rows.select(*names), skipped
+    return rows, skipped
