@@ -3,7 +3,11 @@ top-k, collaboration clusters and classification-code suggestions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import canonical_id, strip, to_number
@@ -84,54 +88,31 @@ def labelled_projects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return projects, codes
 
 
-def train_code_model(train_projects: DataFrame, train_codes: DataFrame, max_df: float = 0.5) -> dict:
-    """Multinomial naive Bayes statistics from labelled projects, as DataFrames:
-    per-code priors and token totals, and per (token, code) counts."""
-    docs = train_projects.join(train_codes.select("source", "id").distinct(), ["source", "id"])
-    n_docs = docs.count()
-    toks = docs.select("source", "id", F.explode(tokens(F.col("text"))).alias("tok"))
-    df = toks.select("source", "id", "tok").distinct().groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
-    # Tokens in most documents carry no signal (stop words).
-    keep = df.where(F.col("df") <= F.lit(max(1.0, max_df * n_docs)))
-    toks = toks.join(keep.select("tok"), "tok")
-    tc = toks.join(train_codes, ["source", "id"]).groupBy("tok", "code").agg(F.count(F.lit(1)).alias("n"))
-    code_tot = tc.groupBy("code").agg(F.sum("n").alias("total"))
-    prior = train_codes.groupBy("code").agg(F.count(F.lit(1)).alias("docs"))
-    vocab_size = keep.count()
-    return {"tc": tc, "code_tot": code_tot, "prior": prior, "vocab": vocab_size,
-            "n_labels": train_codes.count()}
-
-
-def suggest_codes(model: dict, projects: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """Best code per project: (source, id, suggested_code, score in [0, 1])."""
-    toks = projects.select("source", "id", F.explode(tokens(F.col("text"))).alias("tok"))
-    tf = toks.groupBy("source", "id", "tok").agg(F.count(F.lit(1)).alias("tf"))
-    doc_len = tf.groupBy("source", "id").agg(F.sum("tf").alias("len"))
-    v = float(model["vocab"])
-    stats = model["code_tot"].join(model["prior"], "code").select(
-        "code", F.log((F.col("docs") + alpha) / F.lit(float(model["n_labels"]))).alias("lp"),
-        (F.col("total") + alpha * v).alias("denom"))
-    hits = tf.join(model["tc"], "tok").groupBy("source", "id", "code").agg(
-        F.sum(F.col("tf") * F.log((F.col("n") + alpha) / alpha)).alias("gain"))
-    scored = hits.join(stats, "code").join(doc_len, ["source", "id"])
-    scored = scored.withColumn("s", F.col("lp") + F.col("gain") + F.col("len") * F.log(alpha / F.col("denom")))
-    w = Window.partitionBy("source", "id")
-    scored = scored.withColumn("mx", F.max("s").over(w))
-    scored = scored.withColumn("z", F.sum(F.exp(F.col("s") - F.col("mx"))).over(w))
-    best = scored.groupBy("source", "id").agg(
-        F.max_by(F.struct("code", (F.lit(1.0) / F.col("z")).alias("score")), F.struct("s", "code")).alias("b"))
-    return best.select("source", "id", F.col("b")["code"].alias("suggested_code"),
-                       F.col("b")["score"].alias("score"))
+def train_code_model(projects: DataFrame, codes: DataFrame, features: int = 1 << 12) -> PipelineModel:
+    """Complement naive Bayes over hashed words, from projects with text and their codes.
+
+    The model has ``features`` weights for each code of the classification, however many
+    projects it learns from, so it goes whole to every task that suggests codes.
+    """
+    rows = projects.join(codes, ["source", "id"]).select(tokens(F.col("text")).alias("words"), "code")
+    return Pipeline(stages=[StringIndexer(inputCol="code", outputCol="label"),
+                            HashingTF(inputCol="words", outputCol="features", numFeatures=features),
+                            NaiveBayes(modelType="complement")]).fit(rows)
+
+
+def suggest_codes(model: PipelineModel, projects: DataFrame) -> DataFrame:
+    """Best code per project: (source, id, suggested_code, score in [0, 1]).
+
+    A project without words gets the commonest code."""
+    indexer, *classify = model.stages
+    rows = projects.select("source", "id", tokens(F.col("text")).alias("words"))
+    for stage in (*classify, IndexToString(inputCol="prediction", outputCol="suggested_code", labels=indexer.labels)):
+        rows = stage.transform(rows)
+    return rows.select("source", "id", "suggested_code", F.array_max(vector_to_array("probability")).alias("score"))
 
 
 def vocabulary_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested classification code for each JSON project without one."""
     projects, codes = labelled_projects(spark, data_dir)
-    model = train_code_model(projects, codes)
     unlabelled = projects.join(codes.select("source", "id").distinct(), ["source", "id"], "left_anti")
-    sugg = suggest_codes(model, unlabelled)
-    top = model["prior"].orderBy(F.col("docs").desc(), "code").limit(1).select(F.col("code").alias("_top"))
-    # Projects whose text shares no token with any labelled project fall back to the commonest code.
-    out = unlabelled.select("source", "id").join(sugg, ["source", "id"], "left").crossJoin(F.broadcast(top))
-    return out.select("source", "id", F.coalesce("suggested_code", "_top").alias("suggested_code"),
-                      F.coalesce("score", F.lit(0.0)).alias("score"))
+    return suggest_codes(train_code_model(projects, codes), unlabelled)

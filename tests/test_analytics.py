@@ -96,6 +96,6 @@ def test_suggestion_beats_majority_on_held_out(spark, data_dir):
     truth = codes.where(held).groupBy("source", "id").agg(F.collect_set("code").alias("codes"))
     j = truth.join(sugg, ["source", "id"], "left").collect()
     hits = sum(1 for r in j if r["suggested_code"] in r["codes"])
-    top = model["prior"].orderBy(F.col("docs").desc()).first()["code"]
+    top = codes.where(~held).groupBy("code").count().orderBy(F.col("count").desc(), "code").first()["code"]
     base = sum(1 for r in j if top in r["codes"])
-    assert hits >= 2 * max(base, 1)
+    assert hits >= 2 * max(base, 1), (hits, base, len(j))
