@@ -84,7 +84,7 @@ def denormalize(parents: DataFrame, orgs: DataFrame, topics: DataFrame, vocab: D
 def clean_projects(denorm: DataFrame, text_cleaner=clean_text) -> DataFrame:
     """Typed, cleaned output columns of denormalised records (before row filters).
 
-    Keeps ``rec_no`` and ``priority`` for ordering.
+    Keeps ``rec_no`` and ``priority`` for ordering, and ``removed`` when there is one.
     """
     d = resolve_aliases(denorm)
     cols = {
@@ -109,7 +109,8 @@ def clean_projects(denorm: DataFrame, text_cleaner=clean_text) -> DataFrame:
     }
     for c in LIST_COLUMNS:
         cols[c] = text_cleaner(F.col(c)) if c in d.columns else F.lit(None).cast("string")
-    return d.select(*[cols[c].alias(c) for c in OUTPUT_COLUMNS], "rec_no", "priority")
+    return d.select(*[cols[c].alias(c) for c in OUTPUT_COLUMNS], "rec_no", "priority",
+                    *[c for c in ("removed",) if c in d.columns])
 
 
 def keep_meaningful(df: DataFrame) -> DataFrame:
@@ -139,10 +140,13 @@ def load_order(priority: str = "priority", rec_no: str = "rec_no") -> list[Colum
     return [F.coalesce(F.col(priority), F.lit(1 << 30)), F.col(rec_no)]
 
 
-def normalize(denorm_with_priority: DataFrame) -> DataFrame:
-    """The cleaned output table: one row per id, best programme then earliest record.
+def surviving_parents(parents: DataFrame, programmes: DataFrame) -> DataFrame:
+    """The parent records that the cleaned table keeps, with ``priority`` and ``removed``.
 
-    Returns the output columns plus ``rec_no``, ``priority`` and ``removed``.
+    One per id: the best programme's, then the earliest, among those that still have a
+    title, acronym or objective once cleaned.  Only parent fields decide this, so it comes
+    before the children are joined and the wide joined rows need no shuffle by id.
     """
-    cleaned = keep_meaningful(clean_projects(denorm_with_priority).where(F.col("id").isNotNull()))
-    return dedup_ranked(cleaned, "id", load_order())
+    ranked = with_priority(parents, programmes).withColumn("_id", record_id(parents))
+    named = F.coalesce(*[clean_text(F.col(c)) for c in ("title", "acronym", "objective")]).isNotNull()
+    return dedup_ranked(ranked.where(F.col("_id").isNotNull() & named), "_id", load_order()).drop("_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelson.config import LIST_COLUMNS, OUTPUT_COLUMNS
 from keelson.operators import rollup
 from keelson.operators.observe import report_on_completion
-from keelson.operators.projects import denormalize, normalize, record_id, with_priority
+from keelson.operators.projects import clean_projects, denormalize, record_id, surviving_parents
 from keelson.sources.tables import json_rows, programmes, read_table
 
 
@@ -48,9 +48,8 @@ def coordinator_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.coordinator_names(_t(spark, data_dir, "org_records"))
 
 
-def denormalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON parent records with every parent field and their folded children."""
-    parents = json_rows(_t(spark, data_dir, "project_records"))
+def with_children(spark: SparkSession, data_dir: str, parents: DataFrame) -> DataFrame:
+    """Parent records with every parent field and their folded children."""
     return denormalize(parents, _t(spark, data_dir, "org_records"), _t(spark, data_dir, "topic_records"),
                        _t(spark, data_dir, "vocab_records"), _t(spark, data_dir, "legal_records"),
                        _t(spark, data_dir, "link_records"), _t(spark, data_dir, "country_names"))
@@ -58,7 +57,7 @@ def denormalized_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denormalize_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per JSON project record with its key, legal basis and twelve lists."""
-    d = denormalized_records(spark, data_dir)
+    d = with_children(spark, data_dir, json_rows(_t(spark, data_dir, "project_records")))
     return d.select("rec_no", "source", F.col("_rid").alias("id"), "legalbasis", *LIST_COLUMNS)
 
 
@@ -77,8 +76,8 @@ def fill_blank_legal_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned 30-column table with ``rec_no``, ``priority`` and ``removed`` kept."""
-    d = with_priority(denormalized_records(spark, data_dir), programmes(spark, data_dir))
-    return normalize(d)
+    parents = surviving_parents(json_rows(_t(spark, data_dir, "project_records")), programmes(spark, data_dir))
+    return clean_projects(with_children(spark, data_dir, parents))
 
 
 def normalize_projects(spark: SparkSession, data_dir: str) -> DataFrame:

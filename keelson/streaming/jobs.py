@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelson.config import OUTPUT_COLUMNS
 from keelson.functions import canonical_id
 from keelson.operators import loading, loadlog
-from keelson.operators.projects import denormalize, normalize, record_id, with_priority
+from keelson.operators.projects import clean_projects, denormalize, record_id, surviving_parents
 from keelson.operators.rollup import org_list_fields, finish_lists, partial_lists
 from keelson.session import run_folder
 from keelson.sources import json_members as jm
@@ -209,7 +209,7 @@ def streaming_target_upsert(spark: SparkSession, data_dir: str, root: str | None
             keys, "_key", "left_semi").drop("_key")
         kids = [r.withColumn("_key", canonical_id(F.col("projectID"))).join(keys, "_key", "left_semi").drop("_key")
                 for r in (rows[n] for n in CHILD_NAMES)]
-        cleaned = normalize(with_priority(denormalize(parents, *kids, countries), progs)).select(*OUTPUT_COLUMNS)
+        cleaned = clean_projects(denormalize(surviving_parents(parents, progs), *kids, countries)).select(*OUTPUT_COLUMNS)
         # Only the touched buckets of the target are merged and rewritten.
         versions = {b: v for b, v in bucket_versions(spark, root, "target").items() if v < batch_id}
         current = target_buckets(versions, buckets)
