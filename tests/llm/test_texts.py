@@ -68,28 +68,54 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, marks.limit(0), held).where("score between 0 and 1").count() == len(rows)
 
 
-def test_likelihood_counts_and_total(spark):
-    texts = {1: "The cat", 2: None, 3: "the the dog", 4: "", 5: "cat Dog new\tword", 6: "the cat sat"}
+def partial_matching(train, order=5):
+    """Plain search of the longest context first: a function from (bytes before, byte) to its probability."""
+    counts = [{} for _ in range(order + 1)]
+    for text in train:
+        padded = b"\n" * order + text + b"\n"
+        for i in range(order, len(padded)):
+            counts[order].setdefault(padded[i - order:i], Counter())[padded[i]] += 1
+    for k in range(order, 0, -1):
+        for context, symbols in counts[k].items():
+            counts[k - 1].setdefault(context[1:], Counter()).update(dict.fromkeys(symbols, 1))
+
+    def probability(before, symbol):
+        escape, excluded = 1.0, set()
+        for k in range(order, -1, -1):
+            left = {s: n for s, n in counts[k].get(before[order - k:], {}).items() if s not in excluded}
+            if symbol in left:
+                return escape * left[symbol] / (sum(left.values()) + len(left))
+            if left:
+                escape *= len(left) / (sum(left.values()) + len(left))
+            excluded |= set(left)
+        return escape / (256 - len(excluded))
+
+    return probability
+
+
+def test_likelihood_matches_plain_search(spark):
+    texts = {1: "The cat", 2: None, 3: "the the dog", 4: "", 5: "cat Dog new\tword é", 6: "the cat sat on the  mat"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2)
     rows = {r["doc_id"]: r for r in ppm.score_texts(docs, F.col("doc_id") == 5, block=10).collect()}
-    tokens = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
+    tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in texts.items()}
     counts = Counter(w for i, t in tokens.items() if i != 5 for w in t)
     n, v = sum(counts.values()), len(counts)
+    plain = {i: b" ".join(t[:-1]) for i, t in tokens.items()}
+    probability = partial_matching([t for i, t in plain.items() if i != 5])
+    assert math.isclose(sum(probability(b"\nthe ", s) for s in range(256)), 1)
     for i, t in tokens.items():
         r = rows[i]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(t), sum(w in counts for w in t), n)
         assert math.isclose(r["base_score"], sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in t))
-        if i != 5:
-            assert math.isclose(r["score"], sum(math.log10(counts[w] / (n + v)) for w in t))
-    assert rows[5]["score"] < -5
+        padded = b"\n" * 5 + plain[i] + b"\n"
+        assert math.isclose(r["score"], sum(math.log10(probability(padded[j - 5:j], padded[j])) for j in range(5, len(padded))))
 
 
-def test_byte_probabilities_add_up_to_one():
-    codes, counts = np.unique(ppm._contexts([b"abra", b"cadabra", b""]), return_counts=True)
-    model = ppm.ByteModel(codes, counts.astype(float))
-    assert np.allclose((10.0 ** model.log.astype(float)).sum(1), 1, atol=1e-4)
-    known, unknown = ppm.byte_scores(model.row, model.log, [b"abra", b"zzzz"])
-    assert known > unknown
+def test_likelihood_depends_on_the_order_of_words(spark):
+    rows = [(i, "one two three four five six") for i in range(20)] + [(20, "one two three four five six"), (21, "four one six three five two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in ppm.score_texts(docs, F.col("doc_id") >= 20).collect()}
+    assert score[20] > score[21] + 1
 
 
 def test_token_counts_match_plain_search(spark):
