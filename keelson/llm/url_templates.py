@@ -4,11 +4,14 @@ A rule names a host and a path prefix.  It fits that host and its subdomains,
 and the longest fitting rule decides.  Pages decided by a rule are the labelled
 examples for the rest.  Per host, paths form a tree of templates:
 
-1. A segment that looks generated (digits, long hexadecimal text) or that is one
-   of very many rare ones under its parent becomes the wildcard ``*``.
+1. A segment that looks generated (digits, long hexadecimal text) becomes the
+   wildcard ``*``.
 2. Sibling branches whose shares of blocked examples do not differ by a
-   two-proportion test merge into one branch ``*``.
-3. A template is rejected when its smoothed share of blocked examples reaches
+   two-proportion test merge into one branch ``*alike``.
+3. Rare branches without examples merge into one branch ``*rare`` where a parent
+   has very many.  They stay apart from branches with examples, so the size of a
+   host does not change a verdict.
+4. A template is rejected when its smoothed share of blocked examples reaches
    ``purity``.  Smoothing adds ``PRIOR`` examples at the overall blocked share of
    all examples, capped below the limit, so a template needs evidence of its own.
 
@@ -60,8 +63,9 @@ def _branches(path: Column) -> Column:
 
 
 def _merge_level(nodes: DataFrame, level: int) -> DataFrame:
-    """Replace segment ``level`` by ``*`` where the branch is one of many or does not differ
-    from its labelled siblings.  nodes: host, raw, branches, blocked, allowed, pages."""
+    """Replace segment ``level`` by ``*alike`` where the branch does not differ from its labelled
+    siblings, and by ``*rare`` where it is one of many and has no examples.
+    nodes: host, raw, branches, blocked, allowed, pages."""
     segment = F.try_element_at("branches", F.lit(level))
     here = nodes.where(F.size("branches") >= level)
     above = F.slice("branches", 1, level - 1)
@@ -75,13 +79,13 @@ def _merge_level(nodes: DataFrame, level: int) -> DataFrame:
     gap = F.abs(F.col("b") / labelled - (F.col("all_b") - F.col("b")) / others)
     noise = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / others))
     alike = F.when((labelled > 0) & (others > 0), gap <= 1.96 * noise).otherwise(F.lit(False))
-    rare = (F.col("width") > MANY) & (F.col("n") * MANY < F.col("all_n"))
+    rare = (labelled == 0) & (F.col("width") > MANY) & (F.col("n") * MANY < F.col("all_n"))
     generic = (siblings.join(parents, ["host", "above"]).where(rare | alike)
-               .select("host", "above", "segment", F.lit(True).alias("generic")))
+               .select("host", "above", "segment", F.when(alike, "*alike").otherwise("*rare").alias("generic")))
     marked = nodes.withColumn("above", above).withColumn(
         "segment", segment).join(
             generic, ["host", "above", "segment"], "left")
-    changed = F.when(F.col("generic"), F.concat(above, F.array(F.lit("*")), F.slice(
+    changed = F.when(F.col("generic").isNotNull(), F.concat(above, F.array("generic"), F.slice(
         "branches", level + 1, DEPTH + 1))).otherwise(F.col("branches"))
     return marked.select("host", "raw", changed.alias("branches"), "blocked", "allowed", "pages")
 

@@ -157,6 +157,23 @@ def test_similar_branches_share_a_verdict(spark):
     assert verdicts["http://h.com/news/9"] == "allow"
 
 
+@pytest.mark.parametrize("sections", [5, 80])
+def test_rare_sections_without_examples_stay_allowed(spark, sections):
+    """On a made-up host one rare section is blocked; the verdicts of the others do not depend on their number."""
+    urls = [f"http://h.com/de/{i}" for i in range(40)] + [f"http://h.com/s{k}/{i}" for k in range(sections) for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judge_urls(pages, {"h.com/de/": "block"}).collect()
+    assert {urls[r["page_id"]] for r in rows if r["verdict"] == "block"} == set(urls[:40])
+
+
+def test_generated_sections_stay_apart_from_blocked_ones(spark):
+    """On a made-up host two sections are blocked alike; numbered ones without examples are not."""
+    urls = [f"http://h.com/{s}/{i}" for s in ("ads", "promo", "2024") for i in range(40)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judge_urls(pages, {"h.com/ads/": "block", "h.com/promo/": "block"}).collect()
+    assert {urls[r["page_id"]] for r in rows if r["verdict"] == "block"} == set(urls[:80])
+
+
 def filled(caps, weights, total):
     """Targets by filling all sources in step until each is full."""
     level = 0.0
