@@ -135,7 +135,10 @@ KEYWORDS = [b"licen", b"gpl", b"rights reserved", b"tous droits", b"alle rechte"
             b"permission", b"unencumbered", b"proprietary", b"bsd ", b"apache ", b"mozilla", b"mpl 1 1", b"mpl 2 0",
             b"epl 1 0", b"epl 2 0", b"ofl 1 1", b"odbl", b"odc by", b"pddl", b"cdla", b"wtfpl", b"open rail",
             b"openrail", b"sspl", b"eupl", b"cddl", b"cecill", b"gfdl", b"etalab", b"asl 2 0", b"bsl 1 0", b"busl",
-            b"perl artistic", b"commons clause", b"polyform", b"waived", b"without any express", b"mit no attribution"]
+            b"perl artistic", b"commons clause", b"polyform", b"waived", b"without any express", b"mit no attribution",
+            b"may not be"]
+#: A copyright sign and year, which no fixed keyword covers.
+SIGNED = re.compile(rb" c \d{4} all ")
 
 
 def rules() -> list[tuple[str, float, str]]:
@@ -175,7 +178,7 @@ class Scanner:
                 at = line.find(phrase, at + 1)
         starts = [line.count(b" ", 0, at) for at in (min(places), max(places))] if places else [None, None]
         found = []
-        if any(k in line for k in KEYWORDS):
+        if any(k in line for k in KEYWORDS) or SIGNED.search(line):
             for rank, (label, sure, pattern) in enumerate(self.rules):
                 found += [(m.start(), m.end(), rank, label, sure) for m in pattern.finditer(line)]
         kept, reach = [], -1

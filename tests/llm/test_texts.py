@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -30,6 +31,37 @@ def test_license_places_and_labels(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def shortest_texts(parsed):
+    """A text for every choice between alternatives in a parsed pattern, with as few repeats as it allows."""
+    texts = [""]
+    for op, value in parsed:
+        name = str(op)
+        if name == "LITERAL":
+            more = [chr(value)]
+        elif name == "IN":
+            kind, first = value[0]
+            more = [chr(first) if str(kind) == "LITERAL" else "2"]
+        elif name == "BRANCH":
+            more = [t for part in value[1] for t in shortest_texts(part)]
+        elif name == "SUBPATTERN":
+            more = shortest_texts(value[-1])
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            more = [t * value[0] for t in shortest_texts(value[2])] if value[0] else [""]
+        else:
+            more = ["x"]
+        texts = [a + b for a in texts for b in more]
+    return texts
+
+
+def test_every_license_rule_is_reached():
+    scanner = licenses.Scanner({})
+    missed = {text for _, _, pattern in licenses.rules() for text in shortest_texts(re._parser.parse(pattern))
+              if not scanner.scan(text.encode())[-1]}
+    assert not missed
+    found = scanner.scan(b"May not be reproduced without the prior written consent of X.")
+    assert found[-2:] == ("proprietary", pytest.approx(0.9))
+
+
 def test_disguised_words_are_restored():
     plain = b" the idiot was a clown and this idiot is worthless the clown "
     kinds = [toxicity._letter(chr(b)) for b in plain]
