@@ -10,5 +10,8 @@
   token_counts    count tokens under a unigram vocabulary
   mixing          repeat or thin out sources to reach target sizes
   packing         pack tokenised documents into fixed-length sequences
+  language_id     predict the language of texts from letter profiles
+  vector_codes    compress vectors to a few bytes by codebooks
+  collocations    phrases whose words belong together, per language
   jobs            whole jobs, each ``job(spark, data_dir) -> DataFrame``
 """

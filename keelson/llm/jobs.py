@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import (exact_copies, licenses, mixing, near_vectors, packing, ppm, simhash, token_counts, toxicity,
-                         url_templates)
+from keelson.llm import (collocations, exact_copies, language_id, licenses, mixing, near_vectors, packing, ppm, simhash,
+                         token_counts, toxicity, url_templates, vector_codes)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -80,3 +80,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in sequences of 4096 tokens, with a checksum of its ids."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
                                   size=4096, end=1, content=F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every text, learned from the labelled ones."""
+    return language_id.predict_language(_table(spark, data_dir, "documents"), _held_out(4))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embedding vectors in four bytes each, with what that loses."""
+    return vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations.find_collocations(_table(spark, data_dir, "documents"))
