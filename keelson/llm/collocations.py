@@ -29,11 +29,15 @@ from keelson.operators.graph import settle
 #: Bits of a word's number; three words fit into one number.
 BITS = 21
 LONGEST = 3
-#: Entries of a hash table before it bursts, and of a task's whole trie before it is written out.
+#: Entries of a hash table before it bursts.
 BURST = 1 << 14
-FULL = 1 << 21
+#: Phrases in a task's whole trie, and different words, before it is written out.
+FULL = 1 << 20
+WORDS = 1 << 19
 #: Text bytes that a task cuts into words at once.
-PIECE = 1 << 21
+PIECE = 1 << 20
+#: Phrases written out at once.
+ROWS = 100_000
 SIEVE_BITS = 1 << 27
 #: Stands between pieces of text; no UTF-8 text holds this byte.
 EDGE = b"\xff"
@@ -81,15 +85,18 @@ def _join(words: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def sorted_run(node: dict, names: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """All phrases below a node in the order of their words, and their counts."""
+def sorted_run(node: dict, names: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All phrases below a node in the order of their words, and their counts, ROWS at a time."""
     codes, counts = map(np.concatenate, zip(*leaves(node, size - 1)))
     order = np.argsort(names, kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
-    words = [codes >> BITS * k & (1 << BITS) - 1 for k in range(size - 1, -1, -1)]
-    place = np.lexsort([rank[w] for w in reversed(words)])
-    return _join([names[w[place]] for w in words]), counts[place]
+    shifts = [BITS * k for k in range(size - 1, -1, -1)]
+    last = (1 << BITS) - 1
+    place = np.argsort(sum(rank[codes >> k & last] << k for k in shifts))
+    for at in range(0, len(place), ROWS):
+        some = codes[place[at:at + ROWS]]
+        yield _join([names[some >> k & last] for k in shifts]), counts[place[at:at + ROWS]]
 
 
 def place_in_sieve(hashes: list[np.ndarray], lang: str) -> np.ndarray:
@@ -157,12 +164,10 @@ def phrase_runs(docs: DataFrame, size: int, frequent: DataFrame | None = None) -
         def write_out() -> Iterator[pa.RecordBatch]:
             names = np.array(list(number), dtype=object)
             for lang, trie in tries.items():
-                phrase, n = sorted_run(trie, names, size)
-                for at in range(0, len(phrase), 100_000):
-                    some = pa.array(phrase[at:at + 100_000], pa.binary()).cast(pa.string())
+                for phrases, n in sorted_run(trie, names, size):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(some), pa.string()), some, pa.array(n[at:at + 100_000])],
-                        ["lang", "phrase", "n"])
+                        [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
+                         pa.array(n)], ["lang", "phrase", "n"])
 
         def maybe_frequent(places: list[np.ndarray], lang: str) -> np.ndarray:
             bits = place_in_sieve([hashes[p] for p in places], lang)
@@ -172,7 +177,7 @@ def phrase_runs(docs: DataFrame, size: int, frequent: DataFrame | None = None) -
             langs = table.column("lang").to_pylist()
             for lang in dict.fromkeys(langs):
                 for words in cut_words([t for t, of in zip(texts, langs) if of == lang], size):
-                    if sum(map(entries, tries.values())) > FULL or len(number) + len(words) >= 1 << BITS:
+                    if sum(map(entries, tries.values())) > FULL or len(number) > WORDS:
                         yield from write_out()
                         tries, number, hashes = {}, Numbering(), hashes[:0]
                     places = phrase_codes(number.encode([EDGE, *words]).astype(np.int64), size)
