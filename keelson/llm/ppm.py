@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,13 +128,40 @@ def log_probabilities(levels: list[Level], codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pack(codes: np.ndarray) -> bytes:
-    """Word numbers, compressed with their high bytes apart from their low ones."""
-    return zlib.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with their high bytes apart from their low ones."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view("<i4").ravel()
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def pack_scores(scores: DataFrame) -> DataFrame:
+    """Contexts and their scores (block, context, log) as few rows for each block: part, contexts and logs."""
+    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        block, context, log = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("block", "context", "log"))
+        order = np.lexsort([context, block])
+        block, context, log = block[order], context[order], log[order]
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        ends = [*starts[1:], len(block)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(block[starts]),
+             pa.array([_pack(np.diff(context[a:b], prepend=0)) for a, b in zip(starts, ends)], pa.binary()),
+             pa.array([_pack(log[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["part", "contexts", "logs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= CHUNK:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
+
+    return scores.select("block", "context", "log").mapInArrow(run, "part bigint, contexts binary, logs binary")
 
 
 def _pieces(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
@@ -253,23 +281,22 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     scored = score_contexts(settle(found.groupBy("context").agg(F.sum("seen").alias("seen")), "ppm"))
 
     slices = words.select("block", "code", "word").join(counts, "word").select(
-        F.col("block").alias("part"), F.col("code").cast("bigint").alias("number"), "word",
-        F.col("total").cast("double").alias("value")).unionByName(
-            found.select("block", "context").join(scored, "context").select(
-                F.col("block").alias("part"), F.col("context").alias("number"), F.lit(None).cast("binary").alias("word"),
-                F.col("log").alias("value")))
+        F.col("block").alias("part"), "code", "word", "total").unionByName(
+            pack_scores(found.select("block", "context").join(scored, "context")), allowMissingColumns=True)
 
     def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
-        is_word = right.column("word").is_valid().to_numpy()
-        number, value = right.column("number").to_numpy(), right.column("value").to_numpy()
-        order = np.argsort(number[is_word])
-        known = value[is_word][order]
-        names = np.array(right.column("word").drop_null().to_pylist(), dtype=object)[order]
-        order = np.argsort(number[~is_word])
-        codes, logs = number[~is_word][order], value[~is_word][order]
+        listed = right.filter(pc.is_valid(right.column("word")))
+        order = np.argsort(listed.column("code").to_numpy())
+        known = listed.column("total").to_numpy()[order]
+        names = np.array(listed.column("word").to_pylist(), dtype=object)[order]
+        packed = right.filter(pc.is_valid(right.column("contexts")))
+        codes = np.concatenate([np.cumsum(_unpack(c, np.int64)) for c in packed.column("contexts").to_pylist()])
+        order = np.argsort(codes)
+        codes = codes[order]
+        logs = np.concatenate([_unpack(x, np.float64) for x in packed.column("logs").to_pylist()])[order]
         base = np.log10((known + 1) / (total + kinds + 1))
         end_base = np.log10((end + 1) / (total + kinds + 1))
-        rows = [_unpack(c) for c in left.column("codes").to_pylist()]
+        rows = [_unpack(c, np.int32) for c in left.column("codes").to_pylist()]
         score = []
         for piece in _pieces(b" ".join(names[r]) for r in rows):
             sizes = np.fromiter(map(len, piece), dtype=np.int64, count=len(piece)) + 1
