@@ -183,7 +183,9 @@ def fit_weights(texts: list[list[int]], labels: np.ndarray, n: int, steps: int =
 
 
 def toxic_parts(sample: DataFrame, model: CharacterModel) -> tuple[dict[str, float], float]:
-    """(weights, intercept) of a logistic model over word parts.  sample has text and label (0 or 1)."""
+    """(weights, intercept) of a logistic model over word parts.  sample has text and label (0 or 1).
+
+    Without texts of both labels there is nothing to tell toxic texts by, and none is."""
     number = {p: i for i, p in enumerate(sorted(candidate_parts(sample, model)))}
     known = frozenset(number)
 
@@ -198,7 +200,7 @@ def toxic_parts(sample: DataFrame, model: CharacterModel) -> tuple[dict[str, flo
     rows = sample.mapInArrow(run, "parts array<int>, label int").toArrow()
     labels = rows.column("label").to_numpy().astype(float)
     if not 0 < labels.sum() < len(labels):
-        return {}, float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+        return {}, -50.0
     weights = fit_weights(rows.column("parts").to_pylist(), labels, len(number))
     return {p: float(weights[i]) for p, i in number.items()}, float(weights[-1])
 
@@ -221,7 +223,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, limit:
 
     ``held_out`` is an expression over the id that marks rows whose labels must not
     be learned from.  NULL and empty texts score as a text without any evidence.
-    Without labels of both kinds every text scores the labels' share.
+    Without labels of both kinds every text scores 0.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     texts = docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"),
@@ -245,7 +247,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, limit:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, held_out: Column, limit: float = 0.3, id_col: str = "doc_id",
                **options: str) -> DataFrame:
-    """The rows of ``docs`` that are not predicted toxic, with all their columns."""
+    """The rows of ``docs`` that are not predicted toxic, with all their columns.
+
+    NULL and empty texts stay, repeated rows stay or go together, as do all rows of one id,
+    and everything stays when ``labels`` doesn't hold both toxic and clean texts.
+    """
     bad = (score_toxicity(docs, labels, held_out, limit, id_col, **options).where("predicted = 1")
            .select(F.col(id_col).alias("bad_id")))
     packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"))

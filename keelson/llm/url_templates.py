@@ -15,7 +15,9 @@ examples for the rest.  Per host, paths form a tree of templates:
    ``purity``.  Smoothing adds ``PRIOR`` examples at the overall blocked share of
    all examples, capped below the limit, so a template needs evidence of its own.
 
-Only the first ``DEPTH`` segments form branches; deeper ones share the branch ``**``.
+Branches are as deep as the deepest rule and at least ``DEPTH`` segments; deeper segments
+share the branch ``**``.  Pages of different rules part within that depth, so a blocked
+section never shares a branch with its neighbours.
 """
 
 from __future__ import annotations
@@ -54,15 +56,20 @@ def fitting_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     return out if out is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _branches(path: Column) -> Column:
-    """The first DEPTH segments of a path, generated ones as ``*`` and deeper ones as one ``**``."""
+def rule_depth(rules: dict[str, str]) -> int:
+    """Path segments that branches need so that no two rules share one."""
+    return max([DEPTH, *(len([s for s in rule.split("/")[1:] if s]) for rule in rules)])
+
+
+def _branches(path: Column, depth: int) -> Column:
+    """The first ``depth`` segments of a path, generated ones as ``*`` and deeper ones as one ``**``."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    named = F.transform(F.slice(parts, 1, DEPTH),
+    named = F.transform(F.slice(parts, 1, depth),
                         lambda s: F.when(F.lower(s).rlike(GENERATED), F.lit("*")).otherwise(s))
-    return F.when(F.size(parts) > DEPTH, F.concat(named, F.array(F.lit("**")))).otherwise(named)
+    return F.when(F.size(parts) > depth, F.concat(named, F.array(F.lit("**")))).otherwise(named)
 
 
-def _merge_level(nodes: DataFrame, level: int) -> DataFrame:
+def _merge_level(nodes: DataFrame, level: int, depth: int) -> DataFrame:
     """Replace segment ``level`` by ``*alike`` where the branch does not differ from its labelled
     siblings, and by ``*rare`` where it is one of many and has no examples.
     nodes: host, raw, branches, blocked, allowed, pages."""
@@ -86,7 +93,7 @@ def _merge_level(nodes: DataFrame, level: int) -> DataFrame:
         "segment", segment).join(
             generic, ["host", "above", "segment"], "left")
     changed = F.when(F.col("generic").isNotNull(), F.concat(above, F.array("generic"), F.slice(
-        "branches", level + 1, DEPTH + 1))).otherwise(F.col("branches"))
+        "branches", level + 1, depth + 1))).otherwise(F.col("branches"))
     return marked.select("host", "raw", changed.alias("branches"), "blocked", "allowed", "pages")
 
 
@@ -98,16 +105,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], purity: float = 0.9, id_
     smoothed share of blocked examples is at least ``purity``.  A NULL URL, or one
     without ``://``, has an empty host and path and is judged like any other.
     """
-    host, path = url_host(url_col), url_path(url_col)
+    host, path, depth = url_host(url_col), url_path(url_col), rule_depth(rules)
     read = settle(pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
                   .withColumn("hit", fitting_rule(rules, F.col("host"), F.col("path")))
-                  .withColumn("raw", _branches(F.col("path"))), "url_templates")
+                  .withColumn("raw", _branches(F.col("path"), depth)), "url_templates")
     nodes = read.groupBy("host", "raw").agg(
         F.count_if(F.col("hit.verdict") == "block").alias("blocked"),
         F.count_if(F.col("hit.verdict") == "allow").alias("allowed"),
         F.count(F.lit(1)).alias("pages")).withColumn("branches", F.col("raw"))
-    for level in range(1, DEPTH + 1):
-        nodes = settle(_merge_level(nodes, level), "url_templates")
+    for level in range(1, depth + 1):
+        nodes = settle(_merge_level(nodes, level, depth), "url_templates")
     total = nodes.agg(F.sum("blocked"), F.sum("allowed")).first()
     known = (total[0] or 0) + (total[1] or 0)
     prior = min((total[0] or 0) / known if known else 0.0, purity / 2)

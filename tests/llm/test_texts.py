@@ -206,6 +206,16 @@ def test_generated_sections_stay_apart_from_blocked_ones(spark):
     assert {urls[r["page_id"]] for r in rows if r["verdict"] == "block"} == set(urls[:80])
 
 
+@pytest.mark.parametrize("depth", [2, 4, 6])
+def test_blocked_sections_never_cover_their_neighbours(spark, depth):
+    """On a made-up host one section below others is blocked by a rule; its neighbours have none."""
+    above = "h.com/" + "".join(f"s{k}/" for k in range(depth - 1))
+    urls = [f"http://{above}{s}/{i}" for s in ("ads", "news") for i in range(60)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_templates.judge_urls(pages, {above + "ads/": "block"}).collect()
+    assert {urls[r["page_id"]] for r in rows if r["verdict"] == "block"} == set(urls[:60])
+
+
 def filled(caps, weights, total):
     """Targets by filling all sources in step until each is full."""
     level = 0.0
