@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns the documents that go on, with
 their own columns.  The last one returns the packed pieces.  ``run`` writes every
-stage's result to the shared work folder before the next one reads it.
+stage's result to the shared work folder before the next one reads it.  A NULL text
+counts as empty, further columns pass through, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,28 +16,28 @@ from keelson.operators.graph import settle
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject texts that are predicted toxic."""
+    """Reject texts that are predicted toxic; none when there are no labels to learn from."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     return toxicity.drop_toxic(docs, labels, F.lit(False))
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of equal texts."""
+    """Keep one row of each group of equal texts, NULL and empty ones being equal."""
     return exact_copies.drop_copies(docs)
 
 
 def drop_near_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; texts without words are one group."""
     return simhash.drop_near_copies(docs, shingle=4, distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or thin out each source's documents to meet its target size."""
+    """Repeat or thin out each source's documents to meet its target size; rows without a source are one source."""
     return mixing.mix(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences of 4096 tokens."""
+    """Tokenise the documents and pack them into sequences of 4096 tokens; an empty text is its end mark."""
     return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), size=4096, end=1)
 
 
