@@ -25,7 +25,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,7 +129,7 @@ def log_probabilities(levels: list[Level], codes: np.ndarray) -> np.ndarray:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Numbers compressed with their high bytes apart from their low ones."""
-    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return zlib.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
 def _unpack(packed: bytes, kind: type) -> np.ndarray:
@@ -138,30 +137,40 @@ def _unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def pack_scores(scores: DataFrame) -> DataFrame:
-    """Contexts and their scores (block, context, log) as few rows for each block: part, contexts and logs."""
-    def pack(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        block, context, log = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("block", "context", "log"))
-        order = np.lexsort([context, block])
-        block, context, log = block[order], context[order], log[order]
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        ends = [*starts[1:], len(block)]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(block[starts]),
-             pa.array([_pack(np.diff(context[a:b], prepend=0)) for a, b in zip(starts, ends)], pa.binary()),
-             pa.array([_pack(log[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["part", "contexts", "logs"])
+def pack_blocks(rows: DataFrame) -> DataFrame:
+    """Rows of each block as few rows, every other column packed into one value.
+
+    Whole numbers are packed as steps from one to the next, which are small where rows come in order."""
+    columns = [c for c in rows.columns if c != "block"]
+
+    def squeeze(values: pa.Array) -> bytes:
+        if pa.types.is_binary(values.type):
+            return zlib.compress(b" ".join(values.to_pylist()), 1)
+        numbers = values.to_numpy()
+        return _pack(np.diff(numbers, prepend=0) if numbers.dtype == np.int64 else numbers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+
+        def pack() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            block = table.column("block").to_numpy()
+            order = np.argsort(block, kind="stable")
+            table, block = table.take(order), block[order]
+            starts = np.flatnonzero(np.diff(block, prepend=-1))
+            parts = [table.slice(a, n).combine_chunks() for a, n in zip(starts, np.diff(starts, append=len(block)))]
+            packed = [pa.array([squeeze(p.column(c).combine_chunks()) for p in parts], pa.binary()) for c in columns]
+            return pa.RecordBatch.from_arrays([pa.array(block[starts]), *packed], ["part", *columns])
+
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= CHUNK:
-                yield pack(held)
+                yield pack()
                 held = []
         if held:
-            yield pack(held)
+            yield pack()
 
-    return scores.select("block", "context", "log").mapInArrow(run, "part bigint, contexts binary, logs binary")
+    return rows.mapInArrow(run, "part bigint, " + ", ".join(f"{c} binary" for c in columns))
 
 
 def _pieces(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
@@ -280,20 +289,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     total, kinds = (seen or 0) + end, (kinds or 0) + (end > 0)
     scored = score_contexts(settle(found.groupBy("context").agg(F.sum("seen").alias("seen")), "ppm"))
 
-    slices = words.select("block", "code", "word").join(counts, "word").select(
-        F.col("block").alias("part"), "code", "word", "total").unionByName(
-            pack_scores(found.select("block", "context").join(scored, "context")), allowMissingColumns=True)
+    slices = pack_blocks(words.select("block", F.col("code").cast("bigint").alias("code"), "word").join(counts, "word")).unionByName(
+        pack_blocks(found.select("block", "context").join(scored, "context")), allowMissingColumns=True)
 
     def add_up(left: pa.Table, right: pa.Table) -> pa.Table:
-        listed = right.filter(pc.is_valid(right.column("word")))
-        order = np.argsort(listed.column("code").to_numpy())
-        known = listed.column("total").to_numpy()[order]
-        names = np.array(listed.column("word").to_pylist(), dtype=object)[order]
-        packed = right.filter(pc.is_valid(right.column("contexts")))
-        codes = np.concatenate([np.cumsum(_unpack(c, np.int64)) for c in packed.column("contexts").to_pylist()])
+        def unpacked(column: str) -> np.ndarray:
+            parts = [_unpack(p, np.float64 if column == "log" else np.int64) for p in right.column(column).drop_null().to_pylist()]
+            return np.concatenate([np.empty(0, np.int64), *(p if column == "log" else np.cumsum(p) for p in parts)])
+
+        order = np.argsort(unpacked("code"))
+        known = unpacked("total")[order]
+        listed = [w for p in right.column("word").drop_null().to_pylist() for w in zlib.decompress(p).split(b" ")]
+        names = np.array(listed if len(order) else [], dtype=object)[order]
+        codes = unpacked("context")
         order = np.argsort(codes)
-        codes = codes[order]
-        logs = np.concatenate([_unpack(x, np.float64) for x in packed.column("logs").to_pylist()])[order]
+        codes, logs = codes[order], unpacked("log")[order]
         base = np.log10((known + 1) / (total + kinds + 1))
         end_base = np.log10((end + 1) / (total + kinds + 1))
         rows = [_unpack(c, np.int32) for c in left.column("codes").to_pylist()]
