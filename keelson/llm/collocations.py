@@ -5,9 +5,9 @@ phrases one word shorter that it consists of are, so all others are left out bef
 are counted.  A sieve, a field of bits of fixed size, remembers the frequent ones.  When many phrases
 share it, it lets more through to be counted, but never holds back a frequent one.
 
-Each task counts in a trie over word numbers whose leaves are hash tables.  A table that
-grows too large bursts into one for each next word.  When the trie is full, its subtrees
-are written out as runs sorted by words.  The runs are merged by ranges of phrases,
+Each task counts in a shallow trie over word numbers whose leaves are hash tables.  A table
+that grows too large bursts into several by the words to come.  When the trie is full, its
+subtrees are written out as runs sorted by words.  The runs are merged by ranges of phrases,
 so each range holds the phrases with some prefixes, and a very common prefix spreads over several.
 """
 
@@ -28,6 +28,8 @@ from keelson.operators.graph import settle
 
 #: Bits of a word's number; three words fit into one number.
 BITS = 21
+#: Bits of a number that a level of the trie takes.
+STEP = 7
 LONGEST = 3
 #: Entries of a hash table before it bursts.
 BURST = 1 << 14
@@ -46,36 +48,37 @@ MARKS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n\n\n\n\n\n\n\n\n ")
 
 
 
-def add(node: dict, codes: np.ndarray, depth: int) -> dict:
-    """Count sorted phrase codes below a node with ``depth`` words to come after the next; returns the node in its place."""
-    shift, mask = BITS * depth, (1 << BITS * depth) - 1
+def add(node: dict, codes: np.ndarray, shift: int) -> dict:
+    """Count sorted phrase codes below a node and return the node that takes its place.
+
+    A leaf is a Counter of codes.  When it grows too large it bursts into leaves by the
+    STEP bits from ``shift`` on, so rare words share a leaf and common ones get a subtree."""
     if isinstance(node, Counter):
         node.update(codes.tolist())
-        if not depth or len(node) <= BURST:
+        if shift < 0 or len(node) <= BURST:
             return node
-        burst: dict = {}
-        for code, n in node.items():
-            burst.setdefault(code >> shift, Counter())[code & mask] = n
-        return burst
-    heads = codes >> shift
-    starts = np.flatnonzero(np.diff(heads, prepend=-1))
-    rest = codes & mask
-    for head, a, b in zip(heads[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(codes)]):
-        node[head] = add(node.get(head) or Counter(), rest[a:b], depth - 1)
+        codes = np.fromiter(node.keys(), np.int64, len(node))
+        order = np.argsort(codes)
+        codes, counts = codes[order], np.fromiter(node.values(), np.int64, len(node))[order]
+        return {head: Counter(dict(zip(codes[a:b].tolist(), counts[a:b].tolist()))) for head, a, b in groups(codes >> shift)}
+    for head, a, b in groups(codes >> shift):
+        node[head] = add(node.get(head) or Counter(), codes[a:b], shift - STEP)
     return node
 
 
-def entries(node: dict) -> int:
-    return len(node) if isinstance(node, Counter) else sum(map(entries, node.values()))
+def groups(heads: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each of the sorted numbers with its first place and the one after its last."""
+    starts = np.flatnonzero(np.diff(heads, prepend=-1))
+    return zip(heads[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(heads)])
 
 
-def leaves(node: dict, depth: int, above: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Codes and counts of every hash table below a node."""
+def leaves(node: dict) -> Iterator[Counter]:
+    """Every leaf below a node."""
     if isinstance(node, Counter):
-        yield (np.fromiter(node.keys(), np.int64, len(node)) | above, np.fromiter(node.values(), np.int64, len(node)))
+        yield node
     else:
-        for head, child in node.items():
-            yield from leaves(child, depth - 1, above | head << BITS * depth)
+        for child in node.values():
+            yield from leaves(child)
 
 
 def _join(words: list[np.ndarray]) -> np.ndarray:
@@ -87,7 +90,9 @@ def _join(words: list[np.ndarray]) -> np.ndarray:
 
 def sorted_run(node: dict, names: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All phrases below a node in the order of their words, and their counts, ROWS at a time."""
-    codes, counts = map(np.concatenate, zip(*leaves(node, size - 1)))
+    found = list(leaves(node))
+    codes = np.concatenate([np.fromiter(c.keys(), np.int64, len(c)) for c in found])
+    counts = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in found])
     order = np.argsort(names, kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
@@ -177,7 +182,7 @@ def phrase_runs(docs: DataFrame, size: int, frequent: DataFrame | None = None) -
             langs = table.column("lang").to_pylist()
             for lang in dict.fromkeys(langs):
                 for words in cut_words([t for t, of in zip(texts, langs) if of == lang], size):
-                    if sum(map(entries, tries.values())) > FULL or len(number) > WORDS:
+                    if sum(len(leaf) for trie in tries.values() for leaf in leaves(trie)) > FULL or len(number) > WORDS:
                         yield from write_out()
                         tries, number, hashes = {}, Numbering(), hashes[:0]
                     places = phrase_codes(number.encode([EDGE, *words]).astype(np.int64), size)
@@ -186,7 +191,7 @@ def phrase_runs(docs: DataFrame, size: int, frequent: DataFrame | None = None) -
                         kept = maybe_frequent(places[:-1], lang) & maybe_frequent(places[1:], lang)
                         places = [p[kept] for p in places]
                     codes = sum(p << BITS * k for k, p in enumerate(reversed(places)))
-                    tries[lang] = add(tries.get(lang) or Counter(), np.sort(codes), size - 1)
+                    tries[lang] = add(tries.get(lang) or Counter(), np.sort(codes), BITS * size - STEP)
         yield from write_out()
 
     return docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, n bigint")

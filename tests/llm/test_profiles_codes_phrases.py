@@ -140,7 +140,7 @@ def test_trie_bursts_and_long_texts_keep_every_phrase(monkeypatch):
     trie = collections.Counter()
     for part in collocations.cut_words([b" ".join(words)], 3):
         a, b, c = collocations.phrase_codes(np.array([number[w] for w in part]), 3)
-        trie = collocations.add(trie, np.sort(a << 42 | b << 21 | c), 2)
+        trie = collocations.add(trie, np.sort(a << 42 | b << 21 | c), 56)
     monkeypatch.setattr(collocations, "ROWS", 7)
     phrase, n = map(np.concatenate, zip(*collocations.sorted_run(trie, names, 3)))
     want = collections.Counter(b" ".join(words[i:i + 3]) for i in range(398))
