@@ -29,13 +29,6 @@ def alias_id(df: DataFrame) -> Column:
         canonical_id(F.col("projectID")))
 
 
-def record_id(df: DataFrame) -> Column:
-    """Key used to attach children: canonical ``id``, or of ``projectID`` when
-    ``id`` is NULL, blank or '0'."""
-    use_alt = F.col("id").isNull() | (strip(F.col("id")) == "") | (F.col("id") == "0")
-    return F.when(use_alt, canonical_id(F.col("projectID"))).otherwise(canonical_id(F.col("id")))
-
-
 def resolve_aliases(records: DataFrame) -> DataFrame:
     """Resolve synonym fields: a falsy target field takes the first truthy alternative.
 
@@ -64,7 +57,7 @@ def denormalize(parents: DataFrame, orgs: DataFrame, topics: DataFrame, vocab: D
     children of that kind) and ``legalbasis`` filled from the first legal-basis
     row when the record's own value is NULL or ''.
     """
-    recs = parents.withColumn("_key", record_id(parents))
+    recs = parents.withColumn("_key", alias_id(parents))
     out = recs
     for r in (rollup.rollup_organizations(orgs, countries), rollup.rollup_topics(topics),
               rollup.rollup_vocabulary(vocab), rollup.rollup_links(links)):
@@ -140,13 +133,14 @@ def load_order(priority: str = "priority", rec_no: str = "rec_no") -> list[Colum
     return [F.coalesce(F.col(priority), F.lit(1 << 30)), F.col(rec_no)]
 
 
-def surviving_parents(parents: DataFrame, programmes: DataFrame) -> DataFrame:
-    """The parent records that the cleaned table keeps, with ``priority`` and ``removed``.
+def surviving_parents(parents: DataFrame, programmes: DataFrame, key: str | None = None) -> DataFrame:
+    """The parent records that the cleaned table keeps, with ``priority`` and ``removed``,
+    and their project key as ``key`` when named.
 
     One per id: the best programme's, then the earliest, among those that still have a
     title, acronym or objective once cleaned.  Only parent fields decide this, so it comes
     before the children are joined and the wide joined rows need no shuffle by id.
     """
-    ranked = with_priority(parents, programmes).withColumn("_id", record_id(parents))
+    ranked = with_priority(parents, programmes).withColumn("_id", alias_id(parents))
     named = F.coalesce(*[clean_text(F.col(c)) for c in ("title", "acronym", "objective")]).isNotNull()
-    return dedup_ranked(ranked.where(F.col("_id").isNotNull() & named), "_id", load_order()).drop("_id")
+    return dedup_ranked(ranked.where(F.col("_id").isNotNull() & named), "_id", load_order()).withColumnRenamed("_id", key or "_id").drop("_id")

@@ -286,7 +286,7 @@ def csv_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     pr = t("project_records")
     parents = with_priority(pr.withColumn("_rid", alias_id(pr)).where(F.col("_rid").isNotNull()),
                             programmes(spark, data_dir))
-    last = dedup_ranked(parents, "_rid", load_order(), last=True).withColumn("legalbasis", F.col("legalBasis"))
+    last = dedup_ranked(parents, "_rid", [F.col("rec_no")], last=True).withColumn("legalbasis", F.col("legalBasis"))
     cleaned = clean_projects(last, text_cleaner=clean_text_legacy).drop(*[
         c for c in ("org_names", "org_countries", "topics_codes", "topics_desc", "euroscivoc_labels",
                     "euroscivoc_codes", "project_urls", "roles", "org_country_names", "organization_urls",

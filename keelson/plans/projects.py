@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.config import LIST_COLUMNS, OUTPUT_COLUMNS
+from keelson.functions import strip
 from keelson.operators import rollup
 from keelson.operators.observe import report_on_completion
-from keelson.operators.projects import clean_projects, denormalize, record_id, surviving_parents
-from keelson.sources.tables import json_rows, programmes, read_table
+from keelson.operators.projects import alias_id, clean_projects, denormalize, surviving_parents
+from keelson.sources.tables import csv_rows, json_rows, programmes, read_table
+
+#: Columns of a denormalised CSV project.
+CSV_COLUMNS = (
+    "id", "acronym", "status", "title", "objective", "startdate", "enddate", "frameworkprogramme", "legalbasis",
+    "mastercall", "subcall", "fundingscheme", "ecmaxcontribution", "totalcost", "org_names", "coordinator_names", "roles",
+    "org_countries", "topics_codes", "topics_desc", "euroscivoc_labels", "euroscivoc_codes", "project_urls",
+    "contentupdatedate", "rcn", "grantdoi", "programmesource",
+)
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,7 +73,7 @@ def denormalize_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_blank_legal_basis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON record's legal basis, filled from its first legal-basis row when missing."""
     parents = json_rows(_t(spark, data_dir, "project_records"))
-    recs = parents.select("rec_no", "source", "legalBasis", record_id(parents).alias("id"))
+    recs = parents.select("rec_no", "source", "legalBasis", alias_id(parents).alias("id"))
     lb = rollup.first_legal_basis(_t(spark, data_dir, "legal_records")).withColumnRenamed(
         "legalbasis", "_child")
     j = recs.join(lb, ["source", "id"], "left")
@@ -88,3 +97,26 @@ def normalize_projects(spark: SparkSession, data_dir: str) -> DataFrame:
         "normalize_projects: {rows} rows kept, {removed} duplicate rows removed",
         rows=F.count(F.lit(1)), removed=F.coalesce(F.sum("removed"), F.lit(0)))
     return cleaned.select(*OUTPUT_COLUMNS)
+
+
+def denormalize_csv_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV project records as delivered, with the lists of their child rows.
+
+    One row per record, repeats included.  A list is NULL when its child table has no row
+    for the project, and '' when those rows have no value.
+    """
+    def lists(name: str, **fields) -> DataFrame:
+        rows = rollup.with_child_key(csv_rows(_t(spark, data_dir, name)))
+        return rollup.rollup_lists(rows, ["source", "id"], "rec_no", list(fields.items()))
+
+    leads = F.lower(strip(F.col("role"))) == "coordinator"
+    records = csv_rows(_t(spark, data_dir, "project_records"))
+    out = records.withColumn("_key", alias_id(records)).drop("id", "projectID").withColumnRenamed("_key", "id")
+    for found in (
+            lists("org_records", org_names=F.col("name"), coordinator_names=F.when(leads, F.col("name")),
+                  roles=F.col("role"), org_countries=F.col("country")),
+            lists("topic_records", topics_codes=F.col("code"), topics_desc=F.col("description")),
+            lists("vocab_records", euroscivoc_codes=F.col("code"), euroscivoc_labels=F.col("label")),
+            lists("link_records", project_urls=F.col("physUrl"))):
+        out = out.join(found, ["source", "id"], "left")
+    return out.withColumnRenamed("source", "programmesource").select("rec_no", *[F.col(c).alias(c) for c in CSV_COLUMNS])

@@ -95,6 +95,29 @@ def member_texts(bodies: pd.Series) -> pd.Series:
     return pd.Series([split(t) for t in bodies], dtype=object)
 
 
+def written_key(text: str) -> str | None:
+    """The first non-null one of a record's 'id', 'projectID' and 'projectid', as text."""
+    decode = json.JSONDecoder().raw_decode
+    fields = {key: text[a:b] for key, a, b in _spans(text, _next(text, 0), decode)[0]}
+    for key in ("id", "projectID", "projectid"):
+        value = fields.get(key, "null")
+        if value != "null":
+            return json.loads(value) if value.startswith('"') else value
+    return None
+
+
+@F.pandas_udf(T.StringType())
+def written_keys(texts: pd.Series) -> pd.Series:
+    """Keys of records given as text; NULL for NULL."""
+    return pd.Series([None if t is None else written_key(t) for t in texts], dtype=object)
+
+
+def record_texts(parsed: DataFrame) -> DataFrame:
+    """Object records of members named 'project.json' as text: member_no, source, pos and text."""
+    return (parsed.where(F.col("parsed") & (F.col("member") == "project.json"))
+            .select("member_no", "source", F.posexplode("texts").alias("pos", "text")).where(F.col("text").startswith("{")))
+
+
 def _as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
@@ -194,7 +217,7 @@ def member_records(parsed: DataFrame) -> DataFrame:
     """One row per record of each parsed member: ``pos`` (from 0), ``rec`` (variant),
     ``obj`` (its fields when it is an object), ``is_object`` and ``id``.
 
-    A record nested deeper than Spark's variants go has NULL fields."""
+    A record nested deeper than Spark's variants go has an id but no other fields."""
     r = parsed.where(F.col("parsed")).select(
         "member_no", "source", "member", F.posexplode("texts").alias("pos", "text"))
     r = r.withColumn("is_object", F.col("text").startswith("{")).withColumn("rec", F.try_parse_json("text"))
@@ -203,8 +226,10 @@ def member_records(parsed: DataFrame) -> DataFrame:
     # The raw key text is its own column, so canonicalising it does not re-derive it.
     r = r.withColumn("_raw_id", F.coalesce(value_text(o["id"]), value_text(o["projectID"]),
                                            value_text(o["projectid"])))
+    # Only records that no variant can hold reach Python here; for all others the text is NULL.
+    r = r.withColumn("_key", written_keys(F.when(F.col("is_object") & F.col("rec").isNull(), F.col("text"))))
     return r.select("member_no", "source", "member", F.col("pos").cast("int"), "rec", "obj", "is_object",
-                    F.when(F.col("is_object"), canonical_id(F.col("_raw_id"))).alias("id"))
+                    F.when(F.col("is_object"), canonical_id(F.coalesce("_raw_id", "_key"))).alias("id"))
 
 
 def project_objects(parsed: DataFrame) -> DataFrame:
@@ -212,4 +237,4 @@ def project_objects(parsed: DataFrame) -> DataFrame:
     return member_records(parsed.where(F.col("member") == "project.json")).where(F.col("is_object"))
 
 
-__all__ = ["split_records", "parse_members", "member_records", "project_objects", "value_text", "json_type", "is_truthy", "get_ci", "items_of", "record_id"]
+__all__ = ["split_records", "parse_members", "member_records", "record_texts", "project_objects", "value_text", "json_type", "is_truthy", "get_ci", "items_of", "record_id"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelson.config import OUTPUT_COLUMNS
 from keelson.functions import canonical_id
 from keelson.operators import loading, loadlog
-from keelson.operators.projects import clean_projects, denormalize, record_id, surviving_parents
+from keelson.operators.projects import alias_id, clean_projects, denormalize, surviving_parents
 from keelson.operators.rollup import org_list_fields, finish_lists, partial_lists
 from keelson.session import run_folder
 from keelson.sources import json_members as jm
@@ -179,7 +179,7 @@ def streaming_target_upsert(spark: SparkSession, data_dir: str, root: str | None
     arriving = reduce(DataFrame.unionByName, streams)
 
     def key_of(name: str, row: DataFrame):
-        return record_id(row) if name == "project_records" else canonical_id(F.col("projectID"))
+        return alias_id(row) if name == "project_records" else canonical_id(F.col("projectID"))
 
     def landed(name: str, buckets: list[int]) -> DataFrame:
         raw = read_all(spark, root, f"landing/{name}", "table string, row string, bucket int")
@@ -205,7 +205,7 @@ def streaming_target_upsert(spark: SparkSession, data_dir: str, root: str | None
         buckets = [r[0] for r in keys.select("bucket").distinct().collect()]
         rows = {n: json_rows(landed(n, buckets)) for n in names}
         keys = keys.select("_key")
-        parents = rows["project_records"].withColumn("_key", record_id(rows["project_records"])).join(
+        parents = rows["project_records"].withColumn("_key", alias_id(rows["project_records"])).join(
             keys, "_key", "left_semi").drop("_key")
         kids = [r.withColumn("_key", canonical_id(F.col("projectID"))).join(keys, "_key", "left_semi").drop("_key")
                 for r in (rows[n] for n in CHILD_NAMES)]
