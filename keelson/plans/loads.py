@@ -5,8 +5,10 @@ checkpoint root (or a path the caller gives); nothing overwrites its input."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from keelson.operators.projects import (
 from keelson.operators.rollup import coordinator_names as coordinator_rollup, rollup_lists, with_child_key
 from keelson.plans.projects import cleaned_projects
 from keelson.plans.quality import describe
-from keelson.session import checkpoint_root, exists, run_folder
+from keelson.session import checkpoint_root, completed, exists, run_folder
 from keelson.sources.tables import csv_rows, json_rows, programmes, read_table
 
 log = logging.getLogger(__name__)
@@ -198,9 +200,26 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.datediff("target_date", "incoming_date").cast("int").alias("days_older"))
 
 
+def checkpoint_catalogue(spark: SparkSession, data_dir: str) -> str:
+    """Folder that holds the checkpoints of the tables under ``data_dir``."""
+    tables = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/cleaned_checkpoints/{tables}"
+
+
+def newest_checkpoint(spark: SparkSession, data_dir: str) -> str | None:
+    """The newest complete checkpoint of the tables under ``data_dir``, or None."""
+    folder = checkpoint_catalogue(spark, data_dir)
+    names = completed(spark, folder)
+    return f"{folder}/{max(names)}" if names else None
+
+
 def write_checkpoint(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Write the cleaned JSON-programme table as the load checkpoint; returns its path."""
-    path = path or run_folder(spark, "cleaned_checkpoint")
+    """Write the cleaned JSON-programme table as the load checkpoint; returns its path.
+
+    Without a ``path`` it goes to the catalogue, where later runs find it.  Names start with the
+    time, so the newest comes last; one that a stopped run left unfinished is never taken."""
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = path or f"{checkpoint_catalogue(spark, data_dir)}/{started}-{uuid.uuid4().hex[:8]}"
     cleaned = cleaned_projects(spark, data_dir)
     cleaned.select(*OUTPUT_COLUMNS, "rec_no", "priority", "removed").write.mode("errorifexists").parquet(path)
     stats = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"),
@@ -243,21 +262,23 @@ def json_archive_load(spark: SparkSession, data_dir: str, run_ts: dt.datetime |
                       root: str | None = None) -> DataFrame:
     """Whole JSON job: denormalise, normalise, checkpoint, then upsert into the target.
 
-    Writes ``checkpoint``, ``target`` and ``target_status`` under ``root`` (a new
-    folder under the checkpoint root by default)."""
+    Writes ``target`` and ``target_status`` under ``root`` (a new folder under the checkpoint
+    root by default).  The checkpoint goes to the catalogue, from which
+    ``reload_from_checkpoint`` can repeat the load."""
     root = root or run_folder(spark, "json_archive_load")
-    checkpoint = write_checkpoint(spark, data_dir, root + "/checkpoint")
+    checkpoint = write_checkpoint(spark, data_dir)
     return load_checkpoint(spark, _target(spark, data_dir), checkpoint, run_ts, root + "/target")
 
 
 def reload_from_checkpoint(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                            run_ts: dt.datetime | None = None) -> DataFrame:
-    """Re-run only the load step from a saved cleaned checkpoint (written first when
-    none is given); the archives are not read by the load."""
-    root = run_folder(spark, "reload")
+    """Re-run only the load step, from ``checkpoint`` or else the newest complete one of
+    these tables.  Neither archives nor record tables are read.  Raises LookupError when no load
+    has saved a checkpoint yet."""
+    checkpoint = checkpoint or newest_checkpoint(spark, data_dir)
     if checkpoint is None:
-        checkpoint = write_checkpoint(spark, data_dir, root + "/checkpoint")
-    return load_checkpoint(spark, _target(spark, data_dir), checkpoint, run_ts, root + "/target")
+        raise LookupError(f"no checkpoint of the tables under {data_dir} has been saved")
+    return load_checkpoint(spark, _target(spark, data_dir), checkpoint, run_ts, run_folder(spark, "reload") + "/target")
 
 
 CSV_COLUMNS = (

@@ -38,6 +38,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def completed(spark: SparkSession, folder: str, marked: bool = True) -> list[str]:
+    """Names of the folders in ``folder`` whose write was completed; without ``marked``, of all of them."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(path) if s.isDirectory()] if fs.exists(path) else []
+    return [p.getName() for p in found if not marked or fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
 def ship_code() -> None:
     """Serialise this package's functions by value in Python tasks, so executors
     need no installed copy of it (the code travels with each task)."""
