@@ -93,11 +93,14 @@ def sorted_run(node: dict, names: np.ndarray, size: int) -> Iterator[tuple[np.nd
     found = list(leaves(node))
     codes = np.concatenate([np.fromiter(c.keys(), np.int64, len(c)) for c in found])
     counts = np.concatenate([np.fromiter(c.values(), np.int64, len(c)) for c in found])
-    order = np.argsort(names, kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
     shifts = [BITS * k for k in range(size - 1, -1, -1)]
     last = (1 << BITS) - 1
+    used = np.zeros(len(names), dtype=bool)
+    for k in shifts:
+        used[codes >> k & last] = True
+    order = sorted(np.flatnonzero(used).tolist(), key=names.__getitem__)
+    rank = np.zeros(len(names), dtype=np.int64)
+    rank[order] = np.arange(len(order))
     place = np.argsort(sum(rank[codes >> k & last] << k for k in shifts))
     for at in range(0, len(place), ROWS):
         some = codes[place[at:at + ROWS]]
