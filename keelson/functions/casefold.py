@@ -14,7 +14,8 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelson.functions.text import _col
+from keelson.config import WHITESPACE
+from keelson.functions.text import _col, strip
 
 
 @lru_cache(maxsize=1)
@@ -42,3 +43,10 @@ def casefold(c) -> Column:
     for ch, fold in multi:
         out = F.replace(out, F.lit(ch), F.lit(fold))
     return out
+
+
+def normal_name(c) -> Column:
+    """A name without the differences of case and white space: stripped, inner runs of
+    white space as one space, case folded."""
+    spaces = "[" + "".join(f"\\x{{{ord(x):X}}}" for x in WHITESPACE) + "]+"
+    return casefold(F.regexp_replace(strip(c), spaces, " "))
