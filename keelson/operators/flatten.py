@@ -107,6 +107,14 @@ def flat_fields(record: dict, countries: Mapping[str, str]) -> dict[str, str]:
     return out
 
 
+def country_dictionary(countries: DataFrame) -> dict[str, str]:
+    """The names of a country lookup by code, small enough to go to every task."""
+    rows = countries.select("code", "name").limit(MOST_COUNTRIES + 1).collect()
+    if len(rows) > MOST_COUNTRIES:
+        raise ValueError(f"a country lookup of more than {MOST_COUNTRIES} rows is too large to hand to every task")
+    return {r["code"]: r["name"] for r in rows}
+
+
 def flatten_all(records: DataFrame, countries: DataFrame) -> DataFrame:
     """One row per record and field with a value: member_no, pos, field and value.
 
@@ -116,10 +124,7 @@ def flatten_all(records: DataFrame, countries: DataFrame) -> DataFrame:
     the project table at any depth.  NULL values and empty lists and objects give no row, and
     of two fields with the same name one stays.
     """
-    rows = countries.select("code", "name").limit(MOST_COUNTRIES + 1).collect()
-    if len(rows) > MOST_COUNTRIES:
-        raise ValueError(f"a country lookup of more than {MOST_COUNTRIES} rows is too large to hand to every task")
-    names = {r["code"]: r["name"] for r in rows}
+    names = country_dictionary(countries)
     ship_code()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
