@@ -12,6 +12,7 @@ from keelson.config import DATE_COLUMNS, LIST_COLUMNS, MONEY_COLUMNS, OUTPUT_COL
 from keelson.functions import canonical_id, clean_text, to_date_strict, to_number
 from keelson.functions.coerce import is_truthy_money, is_truthy_text
 from keelson.operators.flatten import CHILD_LISTS, SYNONYMS, child_lists, country_dictionary, read_record
+from keelson.operators.lookup import bounded_broadcast
 from keelson.session import ship_code
 from keelson.sources.json_members import written_key
 
@@ -76,6 +77,6 @@ def extract_projects(records: DataFrame, programmes: DataFrame, countries: DataF
                **{c: _cleaned(c, mapping[c]) if mapping.get(c) else F.lit(None).cast("string") for c in FIELD_COLUMNS}}
     rows = read_rows.select("member_no", "pos", *[columns[c].alias(c) for c in OUTPUT_COLUMNS])
     rows = rows.where(F.col("id").isNotNull() & F.coalesce("title", "acronym", "objective").isNotNull())
-    ranked = rows.join(F.broadcast(programmes.select(F.col("source").alias("programmesource"), "priority")), "programmesource", "left")
+    ranked = rows.join(bounded_broadcast(programmes.select(F.col("source").alias("programmesource"), "priority")), "programmesource", "left")
     order = F.struct(F.coalesce("priority", F.lit(1 << 30)), "member_no", "pos")
     return ranked.groupBy("id").agg(F.min_by(F.struct(*OUTPUT_COLUMNS[1:]), order).alias("row")).select("id", "row.*")

@@ -12,6 +12,7 @@ from keelson.functions import (
     canonical_id, clean_text, is_truthy_money, is_truthy_text, strip, to_date_strict, to_number,
 )
 from keelson.operators import rollup
+from keelson.operators.lookup import bounded_broadcast
 
 
 def _pick(df: DataFrame, first: str, alternative: str, truthy) -> Column:
@@ -45,7 +46,7 @@ def resolve_aliases(records: DataFrame) -> DataFrame:
 
 def with_priority(records: DataFrame, programmes: DataFrame) -> DataFrame:
     """Attach the programme priority of each record's source (1 = best)."""
-    return records.join(F.broadcast(programmes.select("source", "priority")), "source", "left")
+    return records.join(bounded_broadcast(programmes.select("source", "priority")), "source", "left")
 
 
 def denormalize(parents: DataFrame, orgs: DataFrame, topics: DataFrame, vocab: DataFrame,

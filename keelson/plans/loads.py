@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from keelson.config import OUTPUT_COLUMNS, SUCCESS_CODES, TARGET_COLUMNS
 from keelson.functions import clean_text_legacy
-from keelson.operators import loading, loadlog, ordering, sink
+from keelson.operators import delivery, loading, loadlog, ordering, sink
 from keelson.operators.projects import (
     alias_id, clean_projects, dedup_ranked, load_order, with_priority,
 )
@@ -122,6 +122,31 @@ def sink_status_summary(spark: SparkSession, data_dir: str, transport) -> DataFr
     return sink.status_totals(batched_sink(spark, data_dir, transport=transport, retry_rows=False))
 
 
+def planned_batches(spark: SparkSession, data_dir: str, folder: str, size: int = 50) -> DataFrame:
+    """The batches of the load in ``folder``: made by its first run, read again by later ones."""
+    done = completed(spark, f"{folder}/batches")
+    path = f"{folder}/batches/{min(done) if done else uuid.uuid4().hex}"
+    if not done:
+        sink.batches(cleaned_projects(spark, data_dir), load_order(), size, with_items=True).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def restart_safe_load(spark: SparkSession, data_dir: str, folder: str, transport=None, size: int = 50) -> DataFrame:
+    """Send all cleaned rows; after a stop, call it again with the same ``folder`` to finish.
+
+    No answered request is sent twice.  Each finished run writes its view of the whole load
+    under ``folder``/runs: ``requests`` (one row each, with the answer), ``dead_letters`` (refused rows)
+    and ``summary``.  Returns the requests.
+    """
+    batches = planned_batches(spark, data_dir, folder, size)
+    spread = batches.repartition(spark.sparkContext.defaultParallelism, "batch_no").sortWithinPartitions("batch_no")
+    run = f"{folder}/runs/{uuid.uuid4().hex}"
+    answers = write_and_read(delivery.deliver(spread, transport or sink.DryRunTransport(), f"{folder}/ledger"), f"{run}/requests")
+    delivery.refused_rows(answers, batches).write.parquet(f"{run}/dead_letters")
+    delivery.delivery_summary(answers).write.json(f"{run}/summary")
+    return answers
+
+
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load run: rows and batches attempted, loaded and failed, success percent."""
     return loadlog.run_summary(loadlog.distinct_lines(read_table(spark, data_dir, "load_attempts")))
