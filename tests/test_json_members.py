@@ -5,6 +5,8 @@ import json
 import duckdb
 import os
 
+import pytest
+
 from keelson.plans import members
 
 
@@ -138,3 +140,11 @@ def test_large_and_deep_members_lose_no_record(spark):
     found = {n: None if t is None else len(t) for n, t in parsed.select("member_no", "texts").collect()}
     assert found == {n: want for n, _, want in texts}
     assert jm.member_records(parsed).where("member_no = 1").count() == 2
+
+
+@pytest.mark.parametrize("job", [
+    members.json_envelope_records,
+])
+def test_members_reach_python_in_small_batches(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
