@@ -1,12 +1,18 @@
 """Archives and CSV members, from small made-up files."""
 
+import io
+import json
 import os
+import tracemalloc
 import zipfile
 
+import pytest
 from pyspark.sql import types as T
 
 from keelson.plans.intake import load_archives
+from keelson.sources.archives import member_records
 from keelson.sources.csv_members import read_csv_members
+from keelson.sources.json_members import find_records, records_at, split_records
 
 
 def test_archive_members_become_tables(spark, tmp_path):
@@ -37,3 +43,34 @@ def test_csv_fields_are_taken_by_header_name(spark, tmp_path):
     rows, skipped = read_csv_members(spark, str(tmp_path / "m.csv"), fields)
     assert sorted(map(tuple, rows.collect()), key=str) == [(1, "Ann", None), (None, "Bo", None)]
     assert skipped.count() == 0
+
+
+@pytest.mark.parametrize("start, stop", [("[", "]"), ('{"about": [1], "projects": [', "]}")])
+def test_a_large_member_is_never_whole_in_memory(start, stop):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("project.json", start + ",".join('{"id": %d, "title": "%s"}' % (n, "x" * 2000) for n in range(20_000)) + stop)
+    with zipfile.ZipFile(packed) as z:
+        tracemalloc.start()
+        found = sum(r["id"] == str(n) for n, (r, _) in enumerate(member_records(z, "project.json")))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert found == 20_000 and peak < 12_000_000
+
+
+@pytest.mark.parametrize("piece", [1, 2, 3, 7, 1 << 20])
+def test_records_read_in_pieces_are_those_of_the_whole_text(piece, monkeypatch):
+    """Made-up texts, valid and not, cut at every place."""
+    monkeypatch.setattr("keelson.sources.json_members.JsonText.__init__.__defaults__", (piece,))
+    texts = ["[]", " [ ] ", "{}", "5", "-1.5e+10", '"a"', "null", "", " ", "[1,]", "[,1]", "[1 2]", "[1", "[1] x", "[NaN]", "{,}", "{1: 2}",
+             '{"a" 1}', '{"a": 1,}', '[-1.5e+10, 12, true, "\\u00e9\\n\\"]"]', '[{"id": 1}, {"id": "}"}]', '{"id": 7, "b": [1, {"c": 2}]}',
+             '{"projects": [{"id": 1}, 5], "project": [{"id": 2}]}', '{"project": {"id": 1}, "a": 2}', '{"projects": null, "project": [1]}',
+             '{"projects": 5}', '{"projects": [1], "projects": [2, 3]}', '{"project": [[1], [2]]}', '{"projects": []}', '{"projects": [1}']
+    for text in texts:
+        try:
+            want = [json.loads(t) for t in split_records(text)]
+        except ValueError:
+            with pytest.raises(ValueError):
+                find_records(io.StringIO(text))
+            continue
+        assert list(records_at(io.StringIO(text), find_records(io.StringIO(text)))) == want, text
