@@ -5,6 +5,7 @@ import os
 import sys
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -67,6 +68,14 @@ def test_quality_report_document(spark, data_dir, tmp_path):
     assert len(doc["list_columns"]) == 12
 
 
+def test_a_task_unpacks_few_batches_at_a_time():
+    items = pa.array([[{"_pos": n, "_id": str(n), "_json": "{}"}] for n in range(50)])
+    part = pa.RecordBatch.from_arrays([pa.array(range(50)), items], ["batch_no", "items"])
+    parts = list(sink.few_at_a_time(iter([part, part]), 20))
+    assert [len(few) for few in parts] == [20, 20, 10] * 2
+    assert [(no, held[0]["_id"]) for few in parts for no, held in few] == [(n, str(n)) for n in range(50)] * 2
+
+
 class CountingTransport:
     """Refuses a few batches and notes every call in a file."""
 
