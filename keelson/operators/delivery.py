@@ -11,16 +11,19 @@ import json
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelson.config import SUCCESS_CODES
+from keelson.operators.sink import answer_rows, few_at_a_time
 from keelson.session import ship_code
 from keelson.sources.archives import locate
 
 ANSWERS = ("batch_no bigint, attempt_kind string, ids array<string>, status_code int, payload_bytes bigint, "
            "message string")
+ANSWER_FIELDS = pa.schema([("batch_no", pa.int64()), ("attempt_kind", pa.string()), ("ids", pa.list_(pa.string())),
+                           ("status_code", pa.int32()), ("payload_bytes", pa.int64()), ("message", pa.string())])
 
 
 class Ledger:
@@ -65,11 +68,10 @@ def deliver(batches: DataFrame, transport, ledger: str) -> DataFrame:
     if batches.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise ValueError("turn spark.speculation off: two copies of a task would send the same requests")
     ship_code()
-    names = [c.split()[0] for c in ANSWERS.split(", ")]
 
-    def send(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in parts:
-            for batch_no, items in zip(pdf["batch_no"], pdf["items"]):
+    def send(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in few_at_a_time(parts):
+            for batch_no, items in held:
                 noted = Ledger(ledger, batch_no)
                 out = []
 
@@ -83,9 +85,9 @@ def deliver(batches: DataFrame, transport, ledger: str) -> DataFrame:
                 if answer is not None and answer not in SUCCESS_CODES and len(items) > 1:
                     for r in items:
                         request("row", f"row-{r['_pos']}", [r])
-                yield pd.DataFrame(out, columns=names).astype({"status_code": "Int32"})
+                yield answer_rows(out, ANSWER_FIELDS)
 
-    return batches.select("batch_no", "items").mapInPandas(send, ANSWERS)
+    return batches.select("batch_no", "items").mapInArrow(send, ANSWERS)
 
 
 def refused_rows(answers: DataFrame, batches: DataFrame) -> DataFrame:
