@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from keelson.plans import members
+from keelson.plans import members, participants
 
 
 def _canon(v):
@@ -144,6 +144,7 @@ def test_large_and_deep_members_lose_no_record(spark):
 
 @pytest.mark.parametrize("job", [
     members.json_envelope_records,
+    participants.embedded_organisation_ids,
 ])
 def test_members_reach_python_in_small_batches(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
