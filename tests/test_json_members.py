@@ -146,6 +146,7 @@ def test_large_and_deep_members_lose_no_record(spark):
     members.json_envelope_records,
     participants.embedded_organisation_ids,
     members.side_member_join,
+    members.union_sources,
 ])
 def test_members_reach_python_in_small_batches(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
