@@ -85,6 +85,8 @@ def test_a_load_that_dies_before_it_is_published_changes_nothing(spark, table, m
 def test_a_reload_reads_no_record_table(spark, small_dir, tmp_path):
     data = str(tmp_path / "tables")
     shutil.copytree(small_dir, data)
+    # The copy of a read-only folder is read-only too.
+    os.chmod(data, 0o700)
     with pytest.raises(LookupError):
         loads.reload_from_checkpoint(spark, data)
     first = loads.json_archive_load(spark, data)
