@@ -54,3 +54,15 @@ def test_ties_case_order_and_texts_without_words(spark):
     check(found, plain(texts, queries, 2))
     assert [r["id"] for r in sorted(found) if r["query"] == "POWER, solar!"] == ["a", "b"]
     assert best_matches(frame.limit(0), asked).count() == best_matches(frame, asked.limit(0)).count() == 0
+
+
+def test_texts_and_queries_in_many_blocks(spark, monkeypatch):
+    # Made-up texts for the test.
+    texts = [(f"t{n:02}", " ".join(w for d, w in ((1, "wind"), (2, "solar"), (3, "power"), (5, "grid")) if n % d == 0)) for n in range(40)]
+    queries = ["solar power", "grid", "wind grid", "power"]
+    monkeypatch.setattr("keelson.operators.search.TEXTS", 7)
+    monkeypatch.setattr("keelson.operators.search.QUERIES", 2)
+    found = best_matches(spark.createDataFrame(texts, "id string, text string"), spark.createDataFrame([(q,) for q in queries], "query string"), 3)
+    # No row for each pair of a query and a text: every block gives its best ones only.
+    assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    check(found.collect(), plain(texts, queries, 3))
