@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from keelson.plans.intake import load_archives
-from keelson.sources.archives import member_records
+from keelson.sources.archives import csv_pieces, csv_records, json_pieces, member_records, piece_records
 from keelson.sources.csv_members import read_csv_members
 from keelson.sources.json_members import find_records, records_at, split_records
 
@@ -74,3 +74,34 @@ def test_records_read_in_pieces_are_those_of_the_whole_text(piece, monkeypatch):
                 find_records(io.StringIO(text))
             continue
         assert list(records_at(io.StringIO(text), find_records(io.StringIO(text)))) == want, text
+
+
+@pytest.mark.parametrize("size", [1, 3, 8, 1 << 20])
+def test_pieces_of_an_array_hold_its_records(size, monkeypatch):
+    """Made-up arrays, valid and not, cut wherever a piece may end."""
+    monkeypatch.setattr("keelson.sources.archives.PIECE", size)
+    texts = ["[]", " [ ] ", "[1,]", "[,1]", "[1,,2]", "[1 2]", "[1", "[1] x", "[1]]", "[1],[2,3]", "[NaN]", '[{"a": "x,\\\\"}, {"b": "\\",\\"[{"}, {"c": [1, {"d": 2}]}]',
+             '[{"id": "1"},\n{"id": "é, }"} , {"id": null}]', '["a\\\\\\"", {"e": "]"}]', "[[[1,2],[3]],[4]]"]
+    for text in texts:
+        try:
+            want = [v if isinstance(v, dict) else None for v in json.loads(text, parse_constant=int)]
+        except ValueError:
+            want = ValueError
+        try:
+            found = [r for _, skipped, piece in json_pieces(io.BytesIO(text.encode())) for r in piece_records("", "a.json", skipped, piece)]
+            found = ValueError if any((problem or "").startswith("unreadable") for _, problem in found) else [r for r, _ in found]
+        except ValueError:
+            found = ValueError
+        if want is not ValueError:
+            want = [w and {k: v if v is None or isinstance(v, str) else json.dumps(v) for k, v in w.items()} for w in want]
+        assert found == want, text
+    assert len(list(json_pieces(io.BytesIO(b"[" + b"1," * 20 + b"2]")))) > 1 or size > 40
+
+
+def test_pieces_of_a_csv_member_hold_its_records(monkeypatch):
+    # Made-up lines with quoted line breaks, a stray quote and a long line.
+    text = 'a;b\n' + '"1";"x\n;""y"\nq"r;2\n"3"\n\n"4";"5";"6"\r\n' * 5
+    monkeypatch.setattr("keelson.sources.archives.PIECE_LINES", 4)
+    pieces = list(csv_pieces(io.BytesIO(text.encode())))
+    found = [r for _, skipped, piece in pieces for r in piece_records("", "a.csv", skipped, piece)]
+    assert len(pieces) > 3 and found == list(csv_records(io.StringIO(text, newline="")))
