@@ -43,7 +43,7 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     folders = [r[0] for r in current.select("folder").distinct().collect()]
     if not folders:
         return spark.createDataFrame([], RECORDS)
-    return spark.read.schema(RECORDS).parquet(*folders).join(current.select("source", "delivery"), ["source", "delivery"], "left_semi")
+    return spark.read.schema(RECORDS).parquet(*folders).join(F.broadcast(current.select("source", "delivery")), ["source", "delivery"], "left_semi")
 
 
 def follow_archives(stream: DataFrame, programmes: DataFrame, root: str) -> DataFrame:
@@ -74,7 +74,7 @@ def follow_archives(stream: DataFrame, programmes: DataFrame, root: str) -> Data
         chosen = [tuple(r) for r in newer.select("source", "delivery", "archive").collect()]
         if not chosen:
             return
-        taken = spark.createDataFrame(chosen, "source string, delivery int, archive string")
+        taken = F.broadcast(spark.createDataFrame(chosen, "source string, delivery int, archive string"))
         records, problems = read_archives(listing.join(taken, "archive", "left_semi"))
         report_problems(problems, f"{root}/problems/{uuid.uuid4().hex}")
         folder = f"{root}/records/{uuid.uuid4().hex}"
