@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.config import OUTPUT_COLUMNS
 from keelson.session import completed
@@ -68,13 +69,24 @@ def create_versioned(rows: DataFrame, root: str, key: str = "id", buckets: int =
     publish(rows.sparkSession, root, 0, write_buckets(rows, root, key, buckets))
 
 
-def synced(table: DataFrame, delivery: DataFrame, version: int, key: str, source: str, columns: Sequence[str]) -> DataFrame:
-    """``table`` after a delivery, with ``changed`` where a row is new or differs from before."""
+def row_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A digest of the values of a row, the same for equal values only."""
+    # Adding zero makes -0.0 the 0.0 that it equals.
+    values = [(F.col(c) + F.lit(0.0) if df.schema[c].dataType == T.DoubleType() else F.col(c)).alias(c) for c in columns]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
+def synced(table: DataFrame, delivery: DataFrame, version: int, key: str, source: str, columns: Sequence[str],
+           delivered_sources: DataFrame | None = None) -> DataFrame:
+    """``table`` after a delivery, with ``changed`` where a row is new or differs from before.
+
+    ``delivered_sources`` names the delivery's sources where ``delivery`` is only a part of it.
+    """
     other = [c for c in table.columns if c not in (*columns, "withdrawn", "changed_by")]
     new = delivery.where(F.col(key).isNotNull()).select(F.struct(*columns).alias("new"), F.col(key).alias("_new_key"))
     old = table.select(F.struct(*columns).alias("old"), F.col(key).alias("_old_key"), *other,
                        F.col("withdrawn").alias("_gone"), "changed_by")
-    sources = delivery.select(F.col(source).alias("_source")).distinct().withColumn("_delivers", F.lit(True))
+    sources = (delivery if delivered_sources is None else delivered_sources).select(F.col(source).alias("_source")).distinct().withColumn("_delivers", F.lit(True))
     both = (old.join(new, F.col("_old_key") == F.col("_new_key"), "full_outer")
             .join(sources, F.col(f"old.{source}") == F.col("_source"), "left"))
     delivered = F.col("_new_key").isNotNull()
@@ -102,13 +114,17 @@ def sync(delivery: DataFrame, root: str, key: str = "id", source: str = "program
     before = newest_version(spark, root)
     if before is None:
         raise LookupError(f"no table has been published under {root}")
-    after = synced(read_version(spark, root, before), delivery, before + 1, key, source, columns)
-    after = after.withColumn("_place", bucket_of(key, buckets))
+    table, place = read_version(spark, root, before), bucket_of(key, buckets)
+    # Digests of the rows tell which buckets change, so whole rows are joined only once, to write them.
+    short = synced(table.select(key, source, row_digest(table, columns).alias("_digest"), "withdrawn", "changed_by"),
+                   delivery.select(key, source, row_digest(delivery, columns).alias("_digest")), before + 1, key, source, (key, source, "_digest"))
     folders = bucket_folders(spark, root, before)
     # One number for each bucket at most.
-    touched = [r[0] for r in after.where("changed").select("_place").distinct().collect()]
+    touched = [r[0] for r in short.where("changed").select(place).distinct().collect()]
     if touched:
-        rows = after.where(F.col("_place").isin(touched)).drop("_place", "changed")
-        folders |= write_buckets(rows, root, key, buckets)
+        # A source counts as delivered whichever buckets its rows are in.
+        after = synced(table.where(place.isin(touched)), delivery.where(place.isin(touched)), before + 1, key, source, columns,
+                       delivery.select(source))
+        folders |= write_buckets(after.drop("changed"), root, key, buckets)
     publish(spark, root, before + 1, folders)
     return before + 1

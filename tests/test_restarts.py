@@ -111,3 +111,11 @@ def test_the_record_with_the_largest_number_wins_among_csv_programmes(spark, sma
         one.withColumns({"rec_no": F.lit(20).cast("long"), "source": F.lit("AURORA")}))
     rows.write.parquet(str(tmp_path / "project_records.parquet"))
     assert [(r["id"], r["programmesource"]) for r in loads.csv_projects(spark, str(tmp_path)).collect()] == [("0", "AURORA")]
+
+
+def test_row_digests_tell_rows_apart_as_the_sync_does(spark):
+    # Made-up rows for the test.
+    rows = [(1, "a", None, 0.0), (1, "a", None, -0.0), (2, None, "a", 0.0), (3, "a", "", 0.0), (4, "a", None, None), (5, "a", None, float("nan")), (5, "a", None, float("nan"))]
+    df = spark.createDataFrame(rows, "n int, x string, y string, z double")
+    found = df.select("n", versioned.row_digest(df, ("x", "y", "z")).alias("digest")).distinct().collect()
+    assert sorted(r["n"] for r in found) == [1, 2, 3, 4, 5] and len({r["digest"] for r in found}) == 5
