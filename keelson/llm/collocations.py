@@ -7,8 +7,8 @@ share it, it lets more through to be counted, but never holds back a frequent on
 
 Each task counts in a shallow trie over word numbers whose leaves are hash tables.  A table
 that grows too large bursts into several by the words to come.  When the trie is full, its
-subtrees are written out as runs sorted by words.  The runs are merged by ranges of phrases,
-so each range holds the phrases with some prefixes, and a very common prefix spreads over several.
+subtrees are handed on as runs sorted by words.  The runs of all tasks are merged phrase by
+phrase, each phrase in one place, so a very common prefix spreads over many.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,14 +82,7 @@ def leaves(node: dict) -> Iterator[Counter]:
             yield from leaves(child)
 
 
-def _join(words: list[np.ndarray]) -> np.ndarray:
-    out = words[0]
-    for more in words[1:]:
-        out = out + b" " + more
-    return out
-
-
-def sorted_run(node: dict, names: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def sorted_run(node: dict, names: np.ndarray, size: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """All phrases below a node in the order of their words, and their counts, ROWS at a time."""
     found = list(leaves(node))
     codes = np.concatenate([np.fromiter(c.keys(), np.int64, len(c)) for c in found])
@@ -98,13 +92,15 @@ def sorted_run(node: dict, names: np.ndarray, size: int) -> Iterator[tuple[np.nd
     used = np.zeros(len(names), dtype=bool)
     for k in shifts:
         used[codes >> k & last] = True
-    order = sorted(np.flatnonzero(used).tolist(), key=names.__getitem__)
+    words = pa.array(names, pa.binary())
+    order = np.flatnonzero(used)
+    order = order[pc.sort_indices(words.take(pa.array(order)))]
     rank = np.zeros(len(names), dtype=np.int64)
     rank[order] = np.arange(len(order))
     place = np.argsort(sum(rank[codes >> k & last] << k for k in shifts))
     for at in range(0, len(place), ROWS):
         some = codes[place[at:at + ROWS]]
-        yield _join([names[some >> k & last] for k in shifts]), counts[place[at:at + ROWS]]
+        yield pc.binary_join_element_wise(*(words.take(pa.array(some >> k & last)) for k in shifts), b" "), counts[place[at:at + ROWS]]
 
 
 def place_in_sieve(hashes: list[np.ndarray], lang: str) -> np.ndarray:
@@ -121,7 +117,7 @@ def make_sieve(frequent: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
-                same = pa.compute.equal(batch.column("lang"), lang)
+                same = pc.equal(batch.column("lang"), lang)
                 phrases = batch.column("phrase").filter(same).cast(pa.binary()).to_pylist()
                 hashes = np.array([list(map(crc32, p.split(b" "))) for p in phrases], dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays([pa.array(place_in_sieve(list(hashes.T), lang) + 1)], ["bit"])
@@ -150,6 +146,12 @@ def cut_words(texts: list[bytes], size: int) -> Iterator[list[bytes]]:
         at = end
 
 
+def number_words(number: Numbering, words: list[bytes]) -> np.ndarray:
+    """Numbers of many words.  Arrow finds the different ones, so only those are looked up."""
+    found = pa.array(words, pa.binary()).dictionary_encode()
+    return number.encode(found.dictionary.to_numpy(zero_copy_only=False)).astype(np.int64)[found.indices.to_numpy()]
+
+
 def phrase_codes(ids: np.ndarray, size: int) -> list[np.ndarray]:
     """First words, second words and so on of all phrases in numbered words; edges are number 0."""
     places = [ids[k:max(len(ids) - size + 1, 0) + k] for k in range(size)]
@@ -174,8 +176,7 @@ def phrase_runs(docs: DataFrame, size: int, frequent: DataFrame | None = None) -
             for lang, trie in tries.items():
                 for phrases, n in sorted_run(trie, names, size):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(n), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                         pa.array(n)], ["lang", "phrase", "n"])
+                        [pa.array([lang] * len(n), pa.string()), phrases.cast(pa.string()), pa.array(n)], ["lang", "phrase", "n"])
 
         def maybe_frequent(places: list[np.ndarray], lang: str) -> np.ndarray:
             bits = place_in_sieve([hashes[p] for p in places], lang)
@@ -188,7 +189,7 @@ def phrase_runs(docs: DataFrame, size: int, frequent: DataFrame | None = None) -
                     if sum(len(leaf) for trie in tries.values() for leaf in leaves(trie)) > FULL or len(number) > WORDS:
                         yield from write_out()
                         tries, number, hashes = {}, Numbering(), hashes[:0]
-                    places = phrase_codes(number.encode([EDGE, *words]).astype(np.int64), size)
+                    places = phrase_codes(number_words(number, [EDGE, *words]), size)
                     if sieve is not None:
                         hashes = np.append(hashes, np.fromiter(map(crc32, islice(number, len(hashes), None)), np.uint64))
                         kept = maybe_frequent(places[:-1], lang) & maybe_frequent(places[1:], lang)
@@ -200,6 +201,13 @@ def phrase_runs(docs: DataFrame, size: int, frequent: DataFrame | None = None) -
     return docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, n bigint")
 
 
+def merge_runs(runs: DataFrame, least: int = 1) -> DataFrame:
+    """Occurrences (a) of each phrase of a language, from its runs; only phrases with ``least`` or more."""
+    # Phrases hardly repeat within a task, so they are summed only where they meet.
+    merged = runs.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
+    return settle(merged.where(F.col("a") >= least), "collocations")
+
+
 def find_collocations(docs: DataFrame, longest: int = LONGEST, least: int = 10, covered: int = 50, top: int = 2000,
                       text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The ``top`` collocations of each language: lang, rank, phrase, a, l, r, n and score.
@@ -218,17 +226,13 @@ def find_collocations(docs: DataFrame, longest: int = LONGEST, least: int = 10,
         raise ValueError(f"phrases can have 2 to {LONGEST} words")
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text_col).cast("string").alias("text"))
-    words = settle(phrase_runs(texts, 1), "collocations")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    known, runs = [], words
-    for size in range(1, longest + 1):
-        if size > 1:
-            runs = settle(phrase_runs(texts, size, known[-1]), "collocations")
-        known.append(settle(runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("a"))
-                            .where(F.col("a") >= least).withColumn("size", F.lit(size)), "collocations"))
-    counts = known[0]
-    for more in known[1:]:
-        counts = counts.unionByName(more)
+    words = merge_runs(phrase_runs(texts, 1))
+    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
+    frequent = words.where(F.col("a") >= least)
+    counts = frequent.withColumn("size", F.lit(1))
+    for size in range(2, longest + 1):
+        frequent = merge_runs(phrase_runs(texts, size, frequent), least)
+        counts = counts.unionByName(frequent.withColumn("size", F.lit(size)))
 
     split = F.split("phrase", " ")
     cuts = (counts.where("size > 1").select("*", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))

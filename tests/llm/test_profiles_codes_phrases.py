@@ -145,3 +145,17 @@ def test_trie_bursts_and_long_texts_keep_every_phrase(monkeypatch):
     phrase, n = map(np.concatenate, zip(*collocations.sorted_run(trie, names, 3)))
     want = collections.Counter(b" ".join(words[i:i + 3]) for i in range(398))
     assert dict(zip(phrase, n)) == want and list(phrase) == sorted(want)
+
+
+def test_words_are_looked_up_once_a_block():
+    class Counting(collocations.Numbering):
+        lookups = 0
+
+        def __getitem__(self, word):
+            Counting.lookups += 1
+            return super().__getitem__(word)
+
+    number = Counting()
+    assert collocations.number_words(number, [b"b", b"a", b"b", b"\xff", b"b"] * 1000).tolist() == [0, 1, 0, 2, 0] * 1000
+    assert collocations.number_words(number, [b"c", b"a"]).tolist() == [3, 1]
+    assert Counting.lookups == 5
