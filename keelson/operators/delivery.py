@@ -63,7 +63,7 @@ def deliver(batches: DataFrame, transport, ledger: str) -> DataFrame:
     A refused batch of several rows is sent again row by row.  A request without an answer has
     a NULL status, and the next run sends it again.  A request can go out twice only if a task dies
     between its answer and the note of it, or if two copies of a task run side by side, so
-    speculative execution must be off.
+    speculative execution must be off.  Run it inside ``rows_at_once``, as ``sink.post_batches``.
     """
     if batches.sparkSession.sparkContext.getConf().get("spark.speculation", "false").lower() == "true":
         raise ValueError("turn spark.speculation off: two copies of a task would send the same requests")

@@ -76,6 +76,20 @@ def test_a_task_unpacks_few_batches_at_a_time():
     assert [(no, held[0]["_id"]) for few in parts for no, held in few] == [(n, str(n)) for n in range(50)] * 2
 
 
+def test_a_task_receives_few_batches_at_once(spark, small_dir, monkeypatch):
+    few = sink.few_at_a_time
+
+    def checked(parts):
+        for part in parts:
+            assert len(part) <= 20
+            yield from few(iter([part]))
+
+    monkeypatch.setattr(sink, "few_at_a_time", checked)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert loads.batched_sink(spark, small_dir, size=1).count() > 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == size
+
+
 class CountingTransport:
     """Refuses a few batches and notes every call in a file."""
 
