@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from keelson.plans.intake import load_archives
 from keelson.sources.archives import csv_pieces, csv_records, json_pieces, member_records, piece_records
-from keelson.sources.csv_members import read_csv_members
+from keelson.sources.csv_members import csv_texts, read_csv_members
 from keelson.sources.json_members import find_records, records_at, split_records
 
 
@@ -45,6 +45,24 @@ def test_csv_fields_are_taken_by_header_name(spark, tmp_path):
     assert skipped.count() == 0
 
 
+def test_all_tasks_share_a_large_csv_member(spark, tmp_path):
+    """Made-up lines with quoted line breaks, separators and quotes, cut at many places."""
+    names = ["plain", "a\nb", ';"\n";', '"', "\n\n", '5" pipe', '";"\n"', "x" * 90]
+    want = [(n, names[n * n % 7 if n % 5 else 7]) for n in range(400)]
+    lines = ['"%d";%s' % (n, name if name == '5" pipe' else '"%s"' % name.replace('"', '""')) for n, name in want]
+    (tmp_path / "m.csv").write_text("\n".join(["id;name", *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("97b", "1000b"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            assert csv_texts(spark, str(tmp_path / "m.csv")).count() == 401
+            rows, skipped = read_csv_members(spark, str(tmp_path / "m.csv"), [("id", T.LongType()), ("name", T.StringType())])
+            assert sorted(map(tuple, rows.collect())) == want and skipped.count() == 0
+            assert spark.read.text(str(tmp_path / "m.csv")).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 @pytest.mark.parametrize("start, stop", [("[", "]"), ('{"about": [1], "projects": [', "]}")])
 def test_a_large_member_is_never_whole_in_memory(start, stop):
     packed = io.BytesIO()
